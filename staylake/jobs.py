@@ -10,6 +10,9 @@ caller collects or writes.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylake.plans import audits, quality, reports, trends
@@ -28,56 +31,65 @@ def layers(spark: SparkSession, root: str) -> Layers:
     return Layers(read_raw(spark, root))
 
 
+def warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse of the landing folder ``root``.
+
+    Its databases are prefixed with a name derived from ``root`` (for
+    example ``landing_3f2a9c1e_gold``), so the tables built from one landing
+    folder, and in particular the upsert targets, never mix with those of
+    another folder read by the same session."""
+    configure(spark)
+    tail = re.sub(r"[^0-9A-Za-z]+", "_", root.rstrip("/").rsplit("/", 1)[-1]).strip("_").lower() or "root"
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:8]
+    return Warehouse(spark, namespace=f"{tail}_{digest}_")
+
+
 # -- models that write their table -------------------------------------------
 
 
 def stg_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).replace(layers(spark, root).stg_bookings, "silver", "stg_bookings")
+    return warehouse(spark, root).replace(layers(spark, root).stg_bookings, "silver", "stg_bookings")
 
 
 def stg_hosts(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).replace(layers(spark, root).stg_hosts, "silver", "stg_hosts")
+    return warehouse(spark, root).replace(layers(spark, root).stg_hosts, "silver", "stg_hosts")
 
 
 def stg_listings(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).replace(layers(spark, root).stg_listings, "silver", "stg_listings")
+    return warehouse(spark, root).replace(layers(spark, root).stg_listings, "silver", "stg_listings")
 
 
 def dim_hosts(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).replace(layers(spark, root).dim_hosts, "gold", "dim_hosts")
+    return warehouse(spark, root).replace(layers(spark, root).dim_hosts, "gold", "dim_hosts")
 
 
 def dim_listings(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).replace(layers(spark, root).dim_listings, "gold", "dim_listings")
+    return warehouse(spark, root).replace(layers(spark, root).dim_listings, "gold", "dim_listings")
 
 
 def fct_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).replace(layers(spark, root).fct_bookings, "gold", "fct_bookings")
+    return warehouse(spark, root).replace(layers(spark, root).fct_bookings, "gold", "fct_bookings")
 
 
 def fct_monthly_listing_performance(spark: SparkSession, root: str) -> DataFrame:
     built = layers(spark, root).fct_monthly_listing_performance
-    return Warehouse(spark).replace(built, "gold", "fct_monthly_listing_performance")
+    return warehouse(spark, root).replace(built, "gold", "fct_monthly_listing_performance")
 
 
 def bronze_copy(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return _bronze_copy(Warehouse(spark), read_raw(spark, root))
+    return _bronze_copy(warehouse(spark, root), read_raw(spark, root))
 
 
 def model_build_run(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return _model_build_run(Warehouse(spark), read_raw(spark, root))
+    return _model_build_run(warehouse(spark, root), read_raw(spark, root))
 
 
 def bookings_latest_state(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return _bookings_latest_state(Warehouse(spark), read_raw(spark, root).bookings)
+    return _bookings_latest_state(warehouse(spark, root), read_raw(spark, root).bookings)
 
 
 def monthly_performance_incremental(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return _monthly_performance_incremental(Warehouse(spark), read_raw(spark, root).bookings)
+    return _monthly_performance_incremental(warehouse(spark, root), read_raw(spark, root).bookings)
 
 
 # -- dashboard reports -------------------------------------------------------
