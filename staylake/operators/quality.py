@@ -28,21 +28,28 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def key_failures(df: DataFrame, column: str) -> DataFrame:
+def _row_count(weight: str | None):
+    return F.sum(weight) if weight else F.count(F.lit(1))
+
+
+def key_failures(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """One row: ``unique`` (distinct non-NULL values on more than one row)
     and ``not_null`` (rows with NULL) failures of ``column``, from a single
-    aggregation by value."""
-    per_value = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    aggregation by value.  ``weight`` names a column holding how many rows
+    each input row stands for (for pre-aggregated input)."""
+    per_value = df.groupBy(column).agg(_row_count(weight).alias("_n"))
     return per_value.agg(
         F.count(F.when(F.col(column).isNotNull() & (F.col("_n") > 1), F.lit(1))).alias("unique"),
         F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("not_null"),
     )
 
 
-def relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+def relationship_failures(
+    child: DataFrame, column: str, parent: DataFrame, field: str, weight: str | None = None
+) -> DataFrame:
     """One row: ``relationships``, the number of child rows whose non-NULL
     ``column`` equals no ``field`` of ``parent``."""
-    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(_row_count(weight).alias("_n"))
     parents = parent.select(F.col(field).alias(column)).where(F.col(column).isNotNull()).distinct()
     orphans = per_key.join(parents, on=column, how="left_anti")
     return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("relationships"))

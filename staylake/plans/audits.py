@@ -234,12 +234,12 @@ def cast_failure_profile(raw: RawTables) -> DataFrame:
         mine = [(col, bad) for t, _, col, bad in checks if t == table]
         df = next(d for t, d, _, _ in checks if t == table)
         counts = df.agg(*[F.count_if(F.coalesce(bad(col), F.lit(False))).alias(col) for col, bad in mine])
-        for col, _ in mine:
-            parts.append(
-                counts.select(
-                    F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("n_bad")
-                )
+        pairs = ", ".join(f"'{col}', `{col}`" for col, _ in mine)
+        parts.append(
+            counts.selectExpr(f"stack({len(mine)}, {pairs}) AS (column_name, n_bad)").select(
+                F.lit(table).alias("table_name"), "column_name", F.col("n_bad").cast("bigint").alias("n_bad")
             )
+        )
     return _union(parts)
 
 
@@ -252,19 +252,20 @@ AUDITED_LABELS = {
 def text_variant_audit(raw: RawTables) -> DataFrame:
     """Labels that differ only by case, surrounding blanks or Unicode form.
 
-    Stored values are counted first; the normal form (a pandas UDF) runs on
+    Each table is scanned once, its label columns unpivoted with ``stack``;
+    stored values are counted first, the normal form (a pandas UDF) runs on
     distinct values only, then values are grouped by normal form."""
     frames = {"raw_listings": raw.listings, "raw_bookings": raw.bookings}
     parts = []
     for table, cols in AUDITED_LABELS.items():
-        df = frames[table]
-        for c in cols:
-            parts.append(
-                df.where(F.col(c).isNotNull())
-                .groupBy(F.col(c).alias("value"))
-                .agg(F.count(F.lit(1)).alias("_rows"))
-                .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "value", "_rows")
-            )
+        pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
+        labels = frames[table].selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
+        parts.append(
+            labels.where(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .select(F.lit(table).alias("table_name"), "column_name", "value", "_rows")
+        )
     values = _union(parts).withColumn("normal_form", normal_form("value"))
     grouped = values.groupBy("table_name", "column_name", "normal_form").agg(
         F.count(F.lit(1)).alias("n_variants"),

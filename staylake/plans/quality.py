@@ -33,8 +33,12 @@ def quality_report(dim_listings: DataFrame, fct_bookings: DataFrame, monthly: Da
     dim_keys = key_failures(dim_listings, "listing_id")
     fct_keys = key_failures(fct_bookings, "booking_id")
     fct_rel = relationship_failures(fct_bookings, "listing_id", dim_listings, "listing_id")
-    snap_keys = key_failures(monthly, "monthly_performance_id")
-    snap_rel = relationship_failures(monthly, "listing_id", dim_listings, "listing_id")
+    # One aggregate of the snapshot serves both of its checks: the key is a
+    # function of (listing, month), so rows per (key, listing) count rows
+    # per key, and summed by listing they count rows per listing.
+    snap_rows = monthly.groupBy("monthly_performance_id", "listing_id").agg(F.count(F.lit(1)).alias("_rows"))
+    snap_keys = key_failures(snap_rows, "monthly_performance_id", weight="_rows")
+    snap_rel = relationship_failures(snap_rows, "listing_id", dim_listings, "listing_id", weight="_rows")
     parts = (
         _rows("dim_listings", "listing_id", dim_keys, ["unique", "not_null"])
         + _rows("fct_bookings", "booking_id", fct_keys, ["unique", "not_null"])

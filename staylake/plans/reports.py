@@ -10,14 +10,14 @@ booking id and are aggregated after the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import (
     CANCELLED,
     CONFIRMED,
-    add_months_ntz,
     month_bucket,
+    month_index,
     percent_of,
     safe_divide,
 )
@@ -53,15 +53,14 @@ def monthly_marketplace_kpis(fct_bookings: DataFrame) -> DataFrame:
 def marketplace_month_growth(monthly_kpis: DataFrame) -> DataFrame:
     """Month-over-month change of confirmed gross revenue.
 
-    The previous month is found by an equi-join on the shifted month, so a
-    gap in the calendar gives NULL rather than comparing with an older
-    month."""
+    The previous month comes from a range frame of exactly one calendar
+    month back over a month index, so a gap in the calendar gives NULL.
+    The input has one row per calendar month, so this single window stays
+    small however many bookings there are."""
     cur = monthly_kpis.where(F.col("month").isNotNull()).select("month", "total_revenue")
-    prev = cur.select(
-        add_months_ntz("month", 1).alias("month"), F.col("total_revenue").alias("prev_revenue")
-    )
-    joined = cur.join(prev, on="month", how="left")
-    return joined.select(
+    w = Window.orderBy(month_index("month")).rangeBetween(-1, -1)
+    with_prev = cur.withColumn("prev_revenue", F.max("total_revenue").over(w))
+    return with_prev.select(
         "month",
         "total_revenue",
         "prev_revenue",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from staylake.functions import (
     CANCELLED,
-    add_months_ntz,
     month_bucket,
     month_index,
     percent_of,
@@ -61,15 +60,22 @@ def _city_month(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:
 
 def monthly_city_trends(monthly: DataFrame, dim_listings: DataFrame, k: int = 5) -> DataFrame:
     """Monthly revenue, nights and cancellations of the top-``k`` cities,
-    oldest month first.  A NULL city in the top list matches nothing.  The
-    top list has at most ``k`` rows, so broadcasting it is bounded."""
-    top = F.broadcast(top_cities(monthly, dim_listings, k).select("city").where(F.col("city").isNotNull()))
-    joined = _with_dim(monthly, dim_listings, ["city"]).join(top, on="city", how="left_semi")
-    out = joined.groupBy("city", "performance_month").agg(
-        F.sum("total_monthly_gross_revenue").cast("decimal(32,2)").alias("monthly_revenue"),
-        F.sum("total_nights_occupied").cast("bigint").alias("nights_occupied"),
-        F.sum("total_bookings_cancelled").cast("bigint").alias("cancellations"),
+    oldest month first.  A NULL city in the top list matches nothing.
+
+    The city-month aggregate is computed once: the top list is ranked from
+    its per-city totals and then semi-joined back to it, so the snapshot is
+    not rebuilt for the ranking.  The top list has at most ``k`` rows, so
+    broadcasting it is bounded."""
+    city_month = _city_month(monthly, dim_listings)
+    top = (
+        city_month.groupBy("city")
+        .agg(F.sum("monthly_revenue").alias("total_revenue"))
+        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("city").asc_nulls_last())
+        .limit(k)
+        .select("city")
+        .where(F.col("city").isNotNull())
     )
+    out = city_month.join(F.broadcast(top), on="city", how="left_semi")
     return out.orderBy(F.col("performance_month").asc_nulls_last(), F.col("city").asc_nulls_last())
 
 
@@ -206,12 +212,15 @@ def _city_month_revenue(monthly: DataFrame, dim_listings: DataFrame) -> DataFram
 
 
 def city_revenue_yoy(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:
-    """Each city's monthly revenue against the same month a year earlier,
-    found by an equi-join on (city, month shifted by twelve months)."""
-    cm = _city_month_revenue(monthly, dim_listings)
-    prior = cm.select("city", add_months_ntz("month", 12).alias("month"), F.col("revenue").alias("prior_year_revenue"))
-    joined = cm.join(prior, on=["city", "month"], how="left")
-    return joined.select(
+    """Each city's monthly revenue against the same month a year earlier.
+
+    A range frame of exactly twelve calendar months back, over a month
+    index, finds the prior-year row in the same pass (NULL when that month
+    has no row); a city's window holds at most one row per month."""
+    cm = _city_month_revenue(monthly, dim_listings).withColumn("_mi", month_index("month"))
+    w = Window.partitionBy("city").orderBy("_mi").rangeBetween(-12, -12)
+    with_prior = cm.withColumn("prior_year_revenue", F.max("revenue").over(w))
+    return with_prior.select(
         "city",
         "month",
         "revenue",
