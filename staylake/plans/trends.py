@@ -62,15 +62,26 @@ def monthly_city_trends(monthly: DataFrame, dim_listings: DataFrame, k: int = 5)
     """Monthly revenue, nights and cancellations of the top-``k`` cities,
     oldest month first.  A NULL city in the top list matches nothing.
 
-    The city-month aggregate is computed once: the top list is ranked from
-    its per-city totals and then semi-joined back to it, so the snapshot is
-    not rebuilt for the ranking.  The top list has at most ``k`` rows, so
-    broadcasting it is bounded."""
+    The city-month aggregate is computed once and used twice: ranked by its
+    per-city totals for the top list, and semi-joined to that list.  The
+    ranking refers to every measure of the aggregate (the trailing sort keys
+    never decide, since cities are unique), so both uses keep the same
+    columns and Spark reuses one shuffle instead of rebuilding the snapshot.
+    The top list has at most ``k`` rows, so broadcasting it is bounded."""
     city_month = _city_month(monthly, dim_listings)
     top = (
         city_month.groupBy("city")
-        .agg(F.sum("monthly_revenue").alias("total_revenue"))
-        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("city").asc_nulls_last())
+        .agg(
+            F.sum("monthly_revenue").alias("total_revenue"),
+            F.sum("nights_occupied").alias("_nights"),
+            F.sum("cancellations").alias("_cancellations"),
+        )
+        .orderBy(
+            F.col("total_revenue").desc_nulls_last(),
+            F.col("city").asc_nulls_last(),
+            F.col("_nights").asc_nulls_last(),
+            F.col("_cancellations").asc_nulls_last(),
+        )
         .limit(k)
         .select("city")
         .where(F.col("city").isNotNull())

@@ -13,6 +13,7 @@ the table and earlier rows read it as NULL.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Mapping
@@ -24,6 +25,11 @@ from pyspark.sql.types import StructType
 from staylake.session import shared_root
 
 
+# Catalog changes (create, drop, repoint) from concurrent writers in one
+# process are serialised; the data writes themselves run in parallel.
+_CATALOG_LOCK = threading.RLock()
+
+
 def _version_id() -> str:
     return time.strftime("v%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
@@ -48,10 +54,11 @@ class Warehouse:
         return f"`{self.database(layer)}`.`{name}`"
 
     def _ensure_database(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-            f"LOCATION '{self.root}/{self.database(layer)}'"
-        )
+        with _CATALOG_LOCK:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
+                f"LOCATION '{self.root}/{self.database(layer)}'"
+            )
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
@@ -69,8 +76,9 @@ class Warehouse:
         self._ensure_database(layer)
         path = f"{self.root}/{self.database(layer)}/{name}/{_version_id()}"
         df.write.mode("errorifexists").parquet(path)
-        self._point(layer, name, path, df.schema)
-        return self.table(layer, name)
+        with _CATALOG_LOCK:
+            self._point(layer, name, path, df.schema)
+            return self.table(layer, name)
 
     def _point(self, layer: str, name: str, path: str, schema: StructType) -> None:
         qualified = self.qualified(layer, name)
