@@ -332,3 +332,8 @@ def approx_active_listings_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_nightly_rate_quantiles_city(spark: SparkSession, root: str) -> DataFrame:
     return audits.approx_nightly_rate_quantiles_city(layers(spark, root).dim_listings)
+
+
+def occupancy_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
+    m = layers(spark, root)
+    return trends.occupancy_rate_city_month(m.dim_listings, m.fct_monthly_listing_performance, m.stg_bookings)

@@ -279,7 +279,9 @@ def snapshot_reconciliation(fct_bookings: DataFrame, monthly: DataFrame) -> Data
     )
 
 
-def listing_month_vacancy(dim_listings: DataFrame, monthly: DataFrame, stg_bookings: DataFrame) -> DataFrame:
+def listing_month_vacancy(
+    dim_listings: DataFrame, monthly: DataFrame, stg_bookings: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Occupied and vacant nights for every listing in every month of the
     snapshot's range, months without bookings included.
 
@@ -287,14 +289,20 @@ def listing_month_vacancy(dim_listings: DataFrame, monthly: DataFrame, stg_booki
     status except exactly 'cancelled') are summed per listing and month,
     then gathered into one month->nights map per listing (bounded by the
     number of months in the range), so the join with the dimension is one
-    row per listing on each side; the month spine is exploded after it."""
+    row per listing on each side; the month spine is exploded after it.
+    ``carry`` names listing columns to keep on every output row."""
     bounds = monthly.where(F.col("performance_month").isNotNull()).agg(
         F.min("performance_month").alias("lo"), F.max("performance_month").alias("hi")
     ).first()
-    schema_out = "listing_id bigint, month timestamp_ntz, days_in_month int, occupied_nights bigint, vacant_nights bigint"
-    spark = dim_listings.sparkSession
     if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], schema_out)
+        return dim_listings.where(F.lit(False)).select(
+            "listing_id",
+            *carry,
+            F.lit(None).cast("timestamp_ntz").alias("month"),
+            F.lit(None).cast("int").alias("days_in_month"),
+            F.lit(None).cast("bigint").alias("occupied_nights"),
+            F.lit(None).cast("bigint").alias("vacant_nights"),
+        )
     lo, hi = bounds["lo"], bounds["hi"]
     occupied = (
         stg_bookings.where(
@@ -307,18 +315,33 @@ def listing_month_vacancy(dim_listings: DataFrame, monthly: DataFrame, stg_booki
         .groupBy("listing_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "nights"))).alias("_nights"))
     )
-    listings = dim_listings.select("listing_id").where(F.col("listing_id").isNotNull())
+    listings = dim_listings.select("listing_id", *carry).where(F.col("listing_id").isNotNull())
     joined = listings.join(occupied, on="listing_id", how="left")
     months = F.sequence(
         F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"), F.expr("INTERVAL 1 MONTH")
     )
-    spine = joined.select("listing_id", "_nights", F.explode(months).alias("month"))
+    spine = joined.select("listing_id", *carry, "_nights", F.explode(months).alias("month"))
     days = F.dayofmonth(F.last_day(F.col("month").cast("date")))
     occ = F.coalesce(F.try_element_at(F.col("_nights"), F.col("month")), F.lit(0)).cast("bigint")
     return spine.select(
         "listing_id",
+        *carry,
         "month",
         days.alias("days_in_month"),
         occ.alias("occupied_nights"),
         F.greatest(days.cast("bigint") - occ, F.lit(0).cast("bigint")).alias("vacant_nights"),
     )
+
+
+def occupancy_rate_city_month(dim_listings: DataFrame, monthly: DataFrame, stg_bookings: DataFrame) -> DataFrame:
+    """Occupancy per city and month over the vacancy grid: listings,
+    available listing-nights, occupied nights (capped at the month's days
+    per listing, as vacancy is floored at 0) and their ratio.  Listings
+    without a known city form the NULL group."""
+    grid = listing_month_vacancy(dim_listings, monthly, stg_bookings, carry=("city",))
+    out = grid.groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum("days_in_month").cast("bigint").alias("available_nights"),
+        F.sum(F.col("days_in_month") - F.col("vacant_nights")).cast("bigint").alias("occupied_nights"),
+    )
+    return out.withColumn("occupancy_rate", safe_divide("occupied_nights", "available_nights"))
