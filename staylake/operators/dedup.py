@@ -62,3 +62,16 @@ def keep_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return best.select(
         *[F.col(c) if c == key else F.col(f"_best._p{payload.index(c)}").alias(c) for c in df.columns]
     )
+
+
+def latest_per_group(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """One row per distinct ``keys`` (NULL keys form groups): the row with
+    the greatest ``order_col``, ties going to the greatest row.  The order
+    column is dropped from the result."""
+    keys = list(keys)
+    payload = [c for c in df.columns if c not in keys and c != order_col]
+    fields = [F.col(order_col).alias("_o0")] + [F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
+    return best.select(
+        *[F.col(c) if c in keys else F.col(f"_best._p{payload.index(c)}").alias(c) for c in df.columns if c != order_col]
+    )
