@@ -233,7 +233,7 @@ def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_month_vacancy(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.listing_month_vacancy(m.dim_listings, m.fct_monthly_listing_performance, m.stg_bookings)
+    return trends.listing_month_vacancy(m.dim_listings, m.stg_bookings)
 
 
 # -- key checks --------------------------------------------------------------
@@ -336,4 +336,4 @@ def approx_nightly_rate_quantiles_city(spark: SparkSession, root: str) -> DataFr
 
 def occupancy_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.occupancy_rate_city_month(m.dim_listings, m.fct_monthly_listing_performance, m.stg_bookings)
+    return trends.occupancy_rate_city_month(m.dim_listings, m.stg_bookings)

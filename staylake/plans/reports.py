@@ -108,17 +108,16 @@ def room_type_revenue_share(
 def room_type_revenue_shares(fct_bookings: DataFrame, dim_listings: DataFrame) -> DataFrame:
     """Every room type's share of confirmed gross revenue.
 
-    The grand total is one aggregate row fetched as a scalar: it is a
-    single number, and attaching it as a literal avoids both a cross join
-    and a window over all groups."""
+    The grand total is a window over the grouped result, which holds one
+    row per distinct room-type label; the bookings are aggregated once."""
     by_type = _room_type_revenue(fct_bookings, dim_listings)
-    total = by_type.agg(F.sum("revenue").cast("decimal(22,2)").alias("t")).first()["t"]
-    total_col = F.lit(total).cast("decimal(22,2)")
-    return by_type.select(
+    total = F.sum("revenue").over(Window.partitionBy()).cast("decimal(22,2)")
+    with_total = by_type.withColumn("total_revenue", total)
+    return with_total.select(
         "room_type",
         "revenue",
-        total_col.alias("total_revenue"),
-        percent_of("revenue", total_col).alias("revenue_pct"),
+        "total_revenue",
+        percent_of("revenue", "total_revenue").alias("revenue_pct"),
     )
 
 

@@ -280,19 +280,22 @@ def snapshot_reconciliation(fct_bookings: DataFrame, monthly: DataFrame) -> Data
 
 
 def listing_month_vacancy(
-    dim_listings: DataFrame, monthly: DataFrame, stg_bookings: DataFrame, carry: tuple[str, ...] = ()
+    dim_listings: DataFrame, stg_bookings: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Occupied and vacant nights for every listing in every month of the
     snapshot's range, months without bookings included.
 
-    The range is one aggregate row (two dates).  Occupied nights (every
+    The range is that of the monthly snapshot, whose months are those of the
+    dated bookings; it is found as one aggregate row (a min and max over one
+    column, no shuffle) rather than by building the snapshot.  Occupied
+    nights (every
     status except exactly 'cancelled') are summed per listing and month,
     then gathered into one month->nights map per listing (bounded by the
     number of months in the range), so the join with the dimension is one
     row per listing on each side; the month spine is exploded after it.
     ``carry`` names listing columns to keep on every output row."""
-    bounds = monthly.where(F.col("performance_month").isNotNull()).agg(
-        F.min("performance_month").alias("lo"), F.max("performance_month").alias("hi")
+    bounds = stg_bookings.agg(
+        month_bucket(F.min("booking_date")).alias("lo"), month_bucket(F.max("booking_date")).alias("hi")
     ).first()
     if bounds is None or bounds["lo"] is None:
         return dim_listings.where(F.lit(False)).select(
@@ -333,12 +336,12 @@ def listing_month_vacancy(
     )
 
 
-def occupancy_rate_city_month(dim_listings: DataFrame, monthly: DataFrame, stg_bookings: DataFrame) -> DataFrame:
+def occupancy_rate_city_month(dim_listings: DataFrame, stg_bookings: DataFrame) -> DataFrame:
     """Occupancy per city and month over the vacancy grid: listings,
     available listing-nights, occupied nights (capped at the month's days
     per listing, as vacancy is floored at 0) and their ratio.  Listings
     without a known city form the NULL group."""
-    grid = listing_month_vacancy(dim_listings, monthly, stg_bookings, carry=("city",))
+    grid = listing_month_vacancy(dim_listings, stg_bookings, carry=("city",))
     out = grid.groupBy("city", "month").agg(
         F.count(F.lit(1)).alias("listings"),
         F.sum("days_in_month").cast("bigint").alias("available_nights"),
