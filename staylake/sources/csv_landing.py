@@ -98,6 +98,20 @@ def _relative_path(root: str):
     return F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})")
 
 
+def infer_types(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multi_line: bool) -> dict[str, str]:
+    """Types Spark infers for ``columns`` from the files ``paths`` (one extra
+    pass over those files)."""
+    inferred = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", str(multi_line).lower())
+        .option("inferSchema", "true")
+        .csv(list(paths))
+        .schema
+    )
+    return {f.name: f.dataType.simpleString() for f in inferred.fields if f.name in set(columns)}
+
+
 def scan_csv(
     spark: SparkSession,
     root: str,
@@ -105,17 +119,26 @@ def scan_csv(
     types: Mapping[str, str],
     multi_line: bool = True,
     source_column: str | None = "source_file",
+    infer_undeclared: bool = False,
 ) -> DataFrame:
     """Every CSV file named ``file_name`` under ``root`` as one DataFrame.
 
-    ``types`` declares column types by name; columns not declared are read
-    as text.  Output columns: the declared columns in declaration order, then
-    any other columns in order of first appearance, then ``source_column``
-    (the file's path relative to ``root``) when given."""
+    ``types`` declares column types by name.  Columns not declared are read
+    as text, or, with ``infer_undeclared``, take the type Spark infers from
+    the files that carry them (an extra pass over those files only).  Output
+    columns: the declared columns in declaration order, then any other
+    columns in order of first appearance, then ``source_column`` (the file's
+    path relative to ``root``) when given."""
     groups = header_groups(spark, root, file_name)
     order = list(types)
     for cols, _ in groups:
         order += [c for c in cols if c not in order]
+    types = dict(types)
+    if infer_undeclared:
+        for cols, paths in groups:
+            undeclared = [c for c in cols if c not in types]
+            if undeclared:
+                types.update(infer_types(spark, paths, undeclared, multi_line))
     parts = []
     for cols, paths in groups:
         df = spark.read.schema(_schema(cols, types)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)

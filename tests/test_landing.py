@@ -81,3 +81,15 @@ def test_new_column_widens_table(spark):
     table = land_in_file_order(Warehouse(spark, namespace="widen_"), root, "bookings")
     assert table.columns[-2:] == ["source_file", "channel"]
     assert sorted((r["booking_id"], r["channel"]) for r in table.collect()) == [("b1", None), ("b2", "app")]
+
+
+def test_undeclared_columns_can_be_inferred(spark):
+    root = tempfile.mkdtemp(prefix="staylake-csv-")
+    # Invented hosts with an extra numeric column that no type declares.
+    write(root, "x/hosts.csv", "host_id,host_name,host_since,is_superhost,response_rate,created_at,listings\n"
+                               "1,Al,2020-01-01,t,95,2024-01-01T00:00:00Z,4\n")
+    text = scan_csv(spark, root, "hosts.csv", HOST_TYPES)
+    typed = scan_csv(spark, root, "hosts.csv", HOST_TYPES, infer_undeclared=True)
+    assert text.schema["listings"].dataType.simpleString() == "string"
+    assert typed.schema["listings"].dataType.simpleString() == "int"
+    assert typed.first()["listings"] == 4
