@@ -32,8 +32,7 @@ def keep_first(
 
     The kept record has the smallest ``order_by`` values (ascending, NULLs
     last); remaining ties go to the record that is smallest over all other
-    columns.
-    Output columns keep ``df``'s order.
+    columns.  Output columns keep ``df``'s order.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
