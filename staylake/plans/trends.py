@@ -294,8 +294,10 @@ def listing_month_vacancy(
     number of months in the range), so the join with the dimension is one
     row per listing on each side; the month spine is exploded after it.
     ``carry`` names listing columns to keep on every output row."""
+    # Bounds travel as dates: a date literal has no time zone, unlike a
+    # timestamp that would pass through the Python process's local zone.
     bounds = stg_bookings.agg(
-        month_bucket(F.min("booking_date")).alias("lo"), month_bucket(F.max("booking_date")).alias("hi")
+        F.trunc(F.min("booking_date"), "month").alias("lo"), F.trunc(F.max("booking_date"), "month").alias("hi")
     ).first()
     if bounds is None or bounds["lo"] is None:
         return dim_listings.where(F.lit(False)).select(
@@ -320,9 +322,7 @@ def listing_month_vacancy(
     )
     listings = dim_listings.select("listing_id", *carry).where(F.col("listing_id").isNotNull())
     joined = listings.join(occupied, on="listing_id", how="left")
-    months = F.sequence(
-        F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"), F.expr("INTERVAL 1 MONTH")
-    )
+    months = F.transform(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH")), month_bucket)
     spine = joined.select("listing_id", *carry, "_nights", F.explode(months).alias("month"))
     days = F.dayofmonth(F.last_day(F.col("month").cast("date")))
     occ = F.coalesce(F.try_element_at(F.col("_nights"), F.col("month")), F.lit(0)).cast("bigint")
