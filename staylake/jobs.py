@@ -337,3 +337,7 @@ def approx_nightly_rate_quantiles_city(spark: SparkSession, root: str) -> DataFr
 def occupancy_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
     return trends.occupancy_rate_city_month(m.dim_listings, m.stg_bookings)
+
+
+def late_record_impact(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_record_impact(layers(spark, root).raw.bookings)

@@ -17,13 +17,16 @@ from staylake.functions import (
     CANCELLED,
     CONFIRMED,
     TRUTHY_FLAG_TEXTS,
+    gross_revenue,
     month_bucket,
     normal_form,
+    percent_of,
     standardize_flag,
     utc_date,
     utc_month,
 )
 from staylake.operators.joins import missing_parent
+from staylake.plans import silver
 from staylake.sources.raw import RAW_TABLE_NAMES, RawTables
 from staylake.sources.tables import row_counts
 
@@ -361,3 +364,20 @@ def approx_nightly_rate_quantiles_city(dim_listings: DataFrame, accuracy: int =
         F.col("_q")[0].cast("decimal(10,2)").alias("approx_median"),
         F.col("_q")[1].cast("decimal(10,2)").alias("approx_p90"),
     )
+
+
+def late_record_impact(raw_bookings: DataFrame) -> DataFrame:
+    """Per booking month: gross revenue of all its records, and the part
+    carried by records that arrived (UTC date of ``created_at``) in a later
+    calendar month, i.e. what a snapshot taken at month end would have
+    missed.  Records without an arrival time are never counted as late."""
+    staged = silver.typed_bookings(raw_bookings, keep=("created_at",)).where(F.col("booking_date").isNotNull())
+    gross = gross_revenue("booking_amount", "cleaning_fee", "service_fee")
+    late = F.coalesce(F.trunc(utc_date("created_at"), "month") > F.trunc("booking_date", "month"), F.lit(False))
+    out = staged.groupBy(month_bucket("booking_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("late_rows"),
+        F.sum(gross).cast("decimal(22,2)").alias("gross_revenue"),
+        F.sum(F.when(late, gross)).cast("decimal(22,2)").alias("late_gross_revenue"),
+    )
+    return out.withColumn("late_share_pct", percent_of("late_gross_revenue", "gross_revenue"))
