@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -92,10 +92,11 @@ def header_groups(spark: SparkSession, root: str, file_name: str) -> list[tuple[
     return sorted(out, key=lambda g: g[1][0])
 
 
-def _relative_path(root: str):
-    """Path of the row's file relative to ``root``."""
+def relative_path(root: str) -> Column:
+    """Path of the row's file (``_metadata.file_path``) relative to ``root``."""
     base = urlparse(root).path.rstrip("/") + "/"
-    return F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})")
+    path = F.col("_metadata.file_path")
+    return path.substr(F.instr(path, base) + F.lit(len(base)), F.lit(1 << 30))
 
 
 def infer_types(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], multi_line: bool) -> dict[str, str]:
@@ -143,7 +144,7 @@ def scan_csv(
     for cols, paths in groups:
         df = spark.read.schema(_schema(cols, types)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
         if source_column:
-            df = df.withColumn(source_column, _relative_path(root))
+            df = df.withColumn(source_column, relative_path(root))
         parts.append(df)
     if not parts:
         empty = _schema(order, types)
@@ -207,7 +208,7 @@ def land_in_file_order(
             .options(**CSV_OPTIONS)
             .option("multiLine", str(MULTI_LINE.get(dataset, True)).lower())
             .csv(paths)
-            .withColumn("source_file", _relative_path(root))
+            .withColumn("source_file", relative_path(root))
         )
         result = warehouse.append(df, layer, table)
     return result

@@ -30,6 +30,11 @@ from staylake.session import shared_root
 _CATALOG_LOCK = threading.RLock()
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _version_id() -> str:
     return time.strftime("v%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
 
@@ -57,7 +62,7 @@ class Warehouse:
         with _CATALOG_LOCK:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
-                f"LOCATION '{self.root}/{self.database(layer)}'"
+                f"LOCATION {_quoted(f'{self.root}/{self.database(layer)}')}"
             )
 
     def exists(self, layer: str, name: str) -> bool:
@@ -88,7 +93,7 @@ class Warehouse:
                 raise RuntimeError(f"{qualified} is a {kind} table; refusing to replace it")
             # Dropping an external table removes only the catalog entry.
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet LOCATION {_quoted(path)}")
 
     # -- append ------------------------------------------------------------
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -101,7 +106,7 @@ class Warehouse:
         qualified = self.qualified(layer, name)
         if not self.exists(layer, name):
             path = f"{self.root}/{self.database(layer)}/{name}/data"
-            self.spark.sql(f"CREATE TABLE {qualified} ({df.schema.toDDL()}) USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {qualified} ({df.schema.toDDL()}) USING parquet LOCATION {_quoted(path)}")
         current = self.table(layer, name).schema
         known = {f.name for f in current.fields}
         added = [f for f in df.schema.fields if f.name not in known]

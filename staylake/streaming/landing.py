@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylake.sources.csv_landing import CSV_OPTIONS, MULTI_LINE, _relative_path
+from staylake.sources.csv_landing import CSV_OPTIONS, MULTI_LINE, relative_path
 from staylake.sources.raw import landing_schema
 
 
@@ -34,7 +34,7 @@ def csv_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.csv(root)
-    return stream.withColumn("source_file", _relative_path(root))
+    return stream.withColumn("source_file", relative_path(root))
 
 
 def land_stream(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
