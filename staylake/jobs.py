@@ -101,27 +101,27 @@ def marketplace_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_room_type(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.revenue_by_room_type(m.fct_bookings, m.dim_listings)
+    return reports.revenue_by_room_type(m.fct_bookings, m.listing_attributes)
 
 
 def top_cities(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_cities(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.top_cities(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def monthly_city_trends(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.monthly_city_trends(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.monthly_city_trends(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def room_type_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.room_type_revenue_share(m.fct_bookings, m.dim_listings)
+    return reports.room_type_revenue_share(m.fct_bookings, m.listing_attributes)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return quality.quality_report(m.dim_listings, m.fct_bookings, m.fct_monthly_listing_performance)
+    return quality.quality_report(m.listing_attributes, m.fct_bookings, m.fct_monthly_listing_performance)
 
 
 # -- further reports on the booking fact -------------------------------------
@@ -129,7 +129,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def room_type_revenue_shares(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.room_type_revenue_shares(m.fct_bookings, m.dim_listings)
+    return reports.room_type_revenue_shares(m.fct_bookings, m.listing_attributes)
 
 
 def monthly_marketplace_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -147,17 +147,17 @@ def host_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def price_tier_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.price_tier_revenue(m.fct_bookings, m.dim_listings)
+    return reports.price_tier_revenue(m.fct_bookings, m.listing_attributes)
 
 
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.stay_length_distribution(m.fct_bookings, m.dim_listings)
+    return reports.stay_length_distribution(m.fct_bookings, m.listing_attributes)
 
 
 def cancellation_rate_room_type(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.cancellation_rate_room_type(m.fct_bookings, m.dim_listings)
+    return reports.cancellation_rate_room_type(m.fct_bookings, m.listing_attributes)
 
 
 def host_tenure_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -174,32 +174,32 @@ def revenue_by_status_month(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_city_trends_all(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.monthly_city_trends_all(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.monthly_city_trends_all(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def city_cancellation_demand_corr(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_cancellation_demand_corr(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.city_cancellation_demand_corr(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def country_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.country_revenue(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.country_revenue(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def city_country_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_country_revenue(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.city_country_revenue(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def top_listings(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_listings(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.top_listings(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def top_listings_per_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_listings_per_city_month(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.top_listings_per_city_month(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def listing_lifetime_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -208,22 +208,22 @@ def listing_lifetime_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.cancellation_rate_city_month(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.cancellation_rate_city_month(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def listing_share_of_city(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.listing_share_of_city(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.listing_share_of_city(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def city_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_revenue_yoy(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.city_revenue_yoy(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def city_revenue_rolling_3m(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_revenue_rolling_3m(m.fct_monthly_listing_performance, m.dim_listings)
+    return trends.city_revenue_rolling_3m(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +233,7 @@ def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_month_vacancy(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.listing_month_vacancy(m.dim_listings, m.stg_bookings)
+    return trends.listing_month_vacancy(m.listing_attributes, m.stg_bookings)
 
 
 # -- key checks --------------------------------------------------------------
@@ -249,12 +249,12 @@ def null_booking_id_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_bookings(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return quality.orphan_bookings(m.fct_bookings, m.dim_listings)
+    return quality.orphan_bookings(m.fct_bookings, m.listing_attributes)
 
 
 def orphan_monthly_rows(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return quality.orphan_monthly_rows(m.fct_monthly_listing_performance, m.dim_listings)
+    return quality.orphan_monthly_rows(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
 # -- audits ------------------------------------------------------------------
@@ -319,7 +319,7 @@ def listings_per_host(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_rate_percentiles_room_type(spark: SparkSession, root: str) -> DataFrame:
-    return audits.nightly_rate_percentiles_room_type(layers(spark, root).dim_listings)
+    return audits.nightly_rate_percentiles_room_type(layers(spark, root).listing_attributes)
 
 
 def approx_distinct_bookings_month(spark: SparkSession, root: str) -> DataFrame:
@@ -331,12 +331,12 @@ def approx_active_listings_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_nightly_rate_quantiles_city(spark: SparkSession, root: str) -> DataFrame:
-    return audits.approx_nightly_rate_quantiles_city(layers(spark, root).dim_listings)
+    return audits.approx_nightly_rate_quantiles_city(layers(spark, root).listing_attributes)
 
 
 def occupancy_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.occupancy_rate_city_month(m.dim_listings, m.stg_bookings)
+    return trends.occupancy_rate_city_month(m.listing_attributes, m.stg_bookings)
 
 
 def late_record_impact(spark: SparkSession, root: str) -> DataFrame:

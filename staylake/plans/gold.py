@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.functions import CANCELLED, gross_revenue, month_bucket, month_key_text, surrogate_key
-from staylake.operators.joins import denormalize
+from staylake.operators.joins import HOT_KEY_ROWS, denormalize
 
 HOST_ATTRIBUTES = ("host_name", "is_superhost", "response_rate")
 
@@ -46,12 +46,13 @@ def dim_hosts(stg_hosts: DataFrame) -> DataFrame:
     return stg_hosts.select("*")
 
 
-def dim_listings(stg_listings: DataFrame, stg_hosts: DataFrame) -> DataFrame:
+def dim_listings(stg_listings: DataFrame, stg_hosts: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each staged listing with its host's id, name, flag and response rate.
 
     The host id comes from the host side, so a listing whose host is unknown
-    (or NULL) carries NULL in all four host columns."""
-    joined = denormalize(stg_listings, stg_hosts, "host_id", HOST_ATTRIBUTES)
+    (or NULL) carries NULL in all four host columns.  Hosts with at least
+    ``hot_rows`` listings are salted across join tasks."""
+    joined = denormalize(stg_listings, stg_hosts, "host_id", HOST_ATTRIBUTES, hot_rows=hot_rows)
     return joined.select(
         "listing_id",
         "property_type",

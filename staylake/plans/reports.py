@@ -21,7 +21,7 @@ from staylake.functions import (
     percent_of,
     safe_divide,
 )
-from staylake.operators.joins import lookup
+from staylake.operators.joins import HOT_KEY_ROWS, lookup
 
 
 def confirmed(fct_bookings: DataFrame) -> DataFrame:
@@ -121,10 +121,10 @@ def room_type_revenue_shares(fct_bookings: DataFrame, dim_listings: DataFrame) -
     )
 
 
-def host_revenue(fct_bookings: DataFrame, dim_listings: DataFrame) -> DataFrame:
+def host_revenue(fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Confirmed listings booked, distinct bookings, nights and revenue per
     host of the booked listing, highest revenue first."""
-    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["host_id"])
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["host_id"], hot_rows=hot_rows)
     out = joined.groupBy("host_id").agg(
         F.count_distinct("listing_id").alias("listings_booked"),
         F.count_distinct("booking_id").alias("total_bookings"),
@@ -144,11 +144,15 @@ def price_tier(price: str = "price_per_night", low: float = 100, high: float = 2
 
 
 def price_tier_revenue(
-    fct_bookings: DataFrame, dim_listings: DataFrame, low: float = 100, high: float = 250
+    fct_bookings: DataFrame,
+    dim_listings: DataFrame,
+    low: float = 100,
+    high: float = 250,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Confirmed bookings and revenue per nightly price tier of the booked
     listing: budget below ``low``, mid below ``high``, premium above."""
-    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["price_per_night"])
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["price_per_night"], hot_rows=hot_rows)
     tiered = joined.withColumn("price_tier", price_tier("price_per_night", low, high))
     return tiered.groupBy("price_tier").agg(
         F.count_distinct("listing_id").alias("n_listings"),
@@ -157,10 +161,12 @@ def price_tier_revenue(
     )
 
 
-def stay_length_distribution(fct_bookings: DataFrame, dim_listings: DataFrame) -> DataFrame:
+def stay_length_distribution(
+    fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Confirmed rows, distinct bookings and revenue per room type and
     number of nights."""
-    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["room_type"])
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["room_type"], hot_rows=hot_rows)
     return joined.groupBy("room_type", "nights_booked").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("booking_id").alias("total_bookings"),
@@ -168,11 +174,17 @@ def stay_length_distribution(fct_bookings: DataFrame, dim_listings: DataFrame) -
     )
 
 
-def cancellation_rate_room_type(fct_bookings: DataFrame, dim_listings: DataFrame) -> DataFrame:
+def cancellation_rate_room_type(
+    fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Distinct bookings, distinct cancelled bookings ('cancelled' exactly)
     and their ratio per room type, over every status."""
     joined = lookup(
-        fct_bookings.select("listing_id", "booking_id", "booking_status"), dim_listings, "listing_id", ["room_type"]
+        fct_bookings.select("listing_id", "booking_id", "booking_status"),
+        dim_listings,
+        "listing_id",
+        ["room_type"],
+        hot_rows=hot_rows,
     )
     out = joined.groupBy("room_type").agg(
         F.count_distinct("booking_id").alias("bookings"),
@@ -182,15 +194,15 @@ def cancellation_rate_room_type(fct_bookings: DataFrame, dim_listings: DataFrame
 
 
 def host_tenure_cohort_revenue(
-    fct_bookings: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame
+    fct_bookings: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Confirmed hosts, bookings and revenue by the year hosts joined and the
     year of booking.  Listings and hosts are joined to each other first, so
     the fact meets a single listing-to-cohort lookup."""
     cohorts = lookup(
-        dim_listings.select("listing_id", "host_id"), dim_hosts, "host_id", ["host_since_date"]
+        dim_listings.select("listing_id", "host_id"), dim_hosts, "host_id", ["host_since_date"], hot_rows=hot_rows
     ).select("listing_id", "host_id", F.year("host_since_date").alias("cohort_year"))
-    joined = lookup(confirmed(fct_bookings), cohorts, "listing_id", ["host_id", "cohort_year"])
+    joined = lookup(confirmed(fct_bookings), cohorts, "listing_id", ["host_id", "cohort_year"], hot_rows=hot_rows)
     return joined.groupBy("cohort_year", F.year("booking_date").alias("booking_year")).agg(
         F.count_distinct("host_id").alias("hosts"),
         F.count_distinct("booking_id").alias("total_bookings"),

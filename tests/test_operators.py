@@ -59,3 +59,28 @@ def test_key_checks(spark):
     parent = spark.createDataFrame([("a",)], "k string")
     assert relationship_failures(df, "k", parent, "k").first()[0] == 1
     assert sorted(r[0] for r in missing_parent(df, "k", parent).collect()) == ["b"]
+
+
+def test_salted_lookup_equals_plain_lookup(spark, sf001):
+    from staylake import jobs
+    from staylake.operators.joins import lookup
+
+    m = jobs.layers(spark, sf001)
+    fact = m.fct_bookings
+    plain = lookup(fact, m.dim_listings, "listing_id", ["room_type", "host_id"])
+    salted = lookup(fact, m.dim_listings, "listing_id", ["room_type", "host_id"], hot_rows=200)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "BroadcastExchange" in plan
+
+
+def test_salted_denormalize_equals_plain(spark, sf001):
+    from staylake import jobs
+    from staylake.plans import gold
+
+    m = jobs.layers(spark, sf001)
+    plain = gold.dim_listings(m.stg_listings, m.stg_hosts, hot_rows=None)
+    salted = gold.dim_listings(m.stg_listings, m.stg_hosts, hot_rows=3)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
