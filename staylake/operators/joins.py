@@ -48,6 +48,8 @@ def lookup(
     costs one counting aggregate over the fact's key column."""
     if hot_rows is None:
         return fact.join(dim.select(key, *attrs), on=key, how="left")
+    if hot_rows < 1:
+        raise ValueError("hot_rows must be at least 1")
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     hot = F.broadcast(
         counts.where(F.col("_n") >= F.lit(hot_rows)).select(

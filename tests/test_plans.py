@@ -35,3 +35,14 @@ def test_windows_are_partitioned(spark, sf001):
     m = jobs.layers(spark, sf001)
     p = plan(trends.city_revenue_rolling_3m(m.fct_monthly_listing_performance, m.dim_listings))
     assert "Window [" in p and "SinglePartition" not in p
+
+
+def test_listing_only_reports_do_not_read_hosts(spark, sf001):
+    for name in ("revenue_by_room_type", "top_cities", "listing_month_vacancy"):
+        p = plan(getattr(jobs, name)(spark, sf001))
+        assert "raw_hosts" not in p, name
+
+
+def test_host_reports_salt_hot_listings(spark, sf001):
+    p = plan(jobs.host_revenue(spark, sf001))
+    assert "_salt" in p and "xxhash64" in p
