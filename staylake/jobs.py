@@ -341,3 +341,8 @@ def occupancy_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
 
 def late_record_impact(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_record_impact(layers(spark, root).raw.bookings)
+
+
+def superhost_revenue_month(spark: SparkSession, root: str) -> DataFrame:
+    m = layers(spark, root)
+    return reports.superhost_revenue_month(m.fct_bookings, m.dim_listings)

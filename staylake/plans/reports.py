@@ -221,3 +221,18 @@ def revenue_by_status_month(fct_bookings: DataFrame) -> DataFrame:
         F.sum("booking_amount").cast("decimal(20,2)").alias("rental_revenue"),
         F.sum("total_gross_revenue").cast("decimal(22,2)").alias("gross_revenue"),
     )
+
+
+def superhost_revenue_month(
+    fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Confirmed bookings, gross revenue and mean nightly rate per booking
+    month for listings of superhosts against other hosts.  ``is_superhost``
+    is the flag of the booked listing's host, NULL for orphans and listings
+    without a known host."""
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["is_superhost"], hot_rows=hot_rows)
+    return joined.groupBy(month_bucket("booking_date").alias("month"), "is_superhost").agg(
+        F.count_distinct("booking_id").alias("total_bookings"),
+        F.sum("total_gross_revenue").cast("decimal(22,2)").alias("revenue"),
+        F.avg(safe_divide("booking_amount", "nights_booked")).alias("avg_nightly_rate"),
+    )
