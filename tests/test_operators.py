@@ -84,3 +84,19 @@ def test_salted_denormalize_equals_plain(spark, sf001):
     salted = gold.dim_listings(m.stg_listings, m.stg_hosts, hot_rows=3)
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 3)), max_size=40),
+    st.integers(1, 6),
+)
+def test_salted_lookup_matches_brute_force(spark, facts, hot_rows):
+    from staylake.operators.joins import lookup
+
+    dim_rows = [(k, f"attr{k}") for k in range(0, 3)]  # keys 3 and 4 are orphans
+    fact = spark.createDataFrame(facts, "k int, v int")
+    dim = spark.createDataFrame(dim_rows, "k int, a string")
+    expected = sorted(((k, v, dict(dim_rows).get(k)) for k, v in facts), key=repr)
+    got = sorted((tuple(r) for r in lookup(fact, dim, "k", ["a"], hot_rows=hot_rows).collect()), key=repr)
+    assert got == expected
