@@ -89,8 +89,19 @@ def denormalize(
     return joined.select(*cols, F.col("_parent_key").alias(key), *attrs)
 
 
-def missing_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
-    """Child rows whose non-NULL ``key`` equals no key of ``parent``."""
+def missing_parent(
+    child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None, hot_rows: int | None = None
+) -> DataFrame:
+    """Child rows whose non-NULL ``key`` equals no key of ``parent``.
+
+    With ``hot_rows`` the test runs as a salted :func:`lookup` of a presence
+    marker, so a key with very many child rows is spread over several tasks
+    instead of meeting the anti-join in one."""
     pk = parent_key or key
     keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
-    return child.where(F.col(key).isNotNull()).join(keys, on=key, how="left_anti").select(*child.columns)
+    present = child.where(F.col(key).isNotNull())
+    if hot_rows is None:
+        return present.join(keys, on=key, how="left_anti").select(*child.columns)
+    marked = keys.distinct().select(key, F.lit(True).alias("_present"))
+    looked_up = lookup(present, marked, key, ["_present"], hot_rows=hot_rows)
+    return looked_up.where(F.col("_present").isNull()).select(*child.columns)

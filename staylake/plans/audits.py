@@ -25,7 +25,7 @@ from staylake.functions import (
     utc_date,
     utc_month,
 )
-from staylake.operators.joins import missing_parent
+from staylake.operators.joins import HOT_KEY_ROWS, missing_parent
 from staylake.plans import silver
 from staylake.sources.raw import RAW_TABLE_NAMES, RawTables
 from staylake.sources.tables import row_counts
@@ -202,9 +202,12 @@ def listing_version_conflicts(raw_listings: DataFrame) -> DataFrame:
     )
 
 
-def listings_unknown_host(stg_listings: DataFrame, raw_hosts: DataFrame) -> DataFrame:
-    """Staged listings whose host id names no host of the hosts data."""
-    return missing_parent(stg_listings.select("listing_id", "host_id"), "host_id", raw_hosts)
+def listings_unknown_host(
+    stg_listings: DataFrame, raw_hosts: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Staged listings whose host id names no host of the hosts data; a host
+    with very many listings is salted across tasks."""
+    return missing_parent(stg_listings.select("listing_id", "host_id"), "host_id", raw_hosts, hot_rows=hot_rows)
 
 
 def cast_failure_profile(raw: RawTables) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import missing_parent
+from staylake.operators.joins import HOT_KEY_ROWS, missing_parent
 from staylake.operators.quality import key_failures, null_rows, relationship_failures, repeated_values
 
 
@@ -62,9 +62,10 @@ def null_booking_id_rows(fct_bookings: DataFrame) -> DataFrame:
     return null_rows(fct_bookings, "booking_id")
 
 
-def orphan_bookings(fct_bookings: DataFrame, dim_listings: DataFrame) -> DataFrame:
-    """Fact rows whose listing id is missing from the listing dimension."""
-    return missing_parent(fct_bookings, "listing_id", dim_listings)
+def orphan_bookings(fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Fact rows whose listing id is missing from the listing dimension; a
+    listing with very many bookings is salted across tasks."""
+    return missing_parent(fct_bookings, "listing_id", dim_listings, hot_rows=hot_rows)
 
 
 def orphan_monthly_rows(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:

@@ -100,3 +100,13 @@ def test_salted_lookup_matches_brute_force(spark, facts, hot_rows):
     expected = sorted(((k, v, dict(dim_rows).get(k)) for k, v in facts), key=repr)
     got = sorted((tuple(r) for r in lookup(fact, dim, "k", ["a"], hot_rows=hot_rows).collect()), key=repr)
     assert got == expected
+
+
+def test_salted_missing_parent_equals_anti_join(spark, sf001):
+    from staylake import jobs
+
+    m = jobs.layers(spark, sf001)
+    plain = missing_parent(m.fct_bookings, "listing_id", m.listing_attributes)
+    salted = missing_parent(m.fct_bookings, "listing_id", m.listing_attributes, hot_rows=100)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
