@@ -7,7 +7,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.llm import decontaminate, line_dedup, minhash, packing, toxicity
+from staylake.llm import (
+    causal_lm,
+    decontaminate,
+    embedding_dedup,
+    line_dedup,
+    minhash,
+    packing,
+    personal_data,
+    quality,
+    toxicity,
+)
 from staylake.llm.storage import read_table
 
 FOLDS = 5
@@ -49,3 +59,24 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of each document that an earlier document holds already, and a
     digest of the rest."""
     return line_dedup.line_report(read_table(spark, root, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of nearly parallel embeddings with the same label."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in each text."""
+    return personal_data.personal_data(read_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each text by word counts and by an attention model, both
+    learnt without the held-out fold."""
+    return causal_lm.language_scores(read_table(spark, root, "documents"), fold(F.col("doc_id")) == 1)
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of each text, learnt from rough rules without true labels."""
+    return quality.quality_scores(read_table(spark, root, "documents"))
