@@ -106,7 +106,7 @@ def revenue_by_room_type(spark: SparkSession, root: str) -> DataFrame:
 
 def top_cities(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_cities(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.top_cities(m.monthly_sums, m.listing_attributes)
 
 
 def monthly_city_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -189,17 +189,17 @@ def country_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def city_country_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_country_revenue(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.city_country_revenue(m.monthly_sums, m.listing_attributes)
 
 
 def top_listings(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_listings(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.top_listings(m.monthly_sums, m.listing_attributes)
 
 
 def top_listings_per_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_listings_per_city_month(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.top_listings_per_city_month(m.monthly_sums, m.listing_attributes)
 
 
 def listing_lifetime_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -213,17 +213,17 @@ def cancellation_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_share_of_city(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.listing_share_of_city(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.listing_share_of_city(m.monthly_sums, m.listing_attributes)
 
 
 def city_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_revenue_yoy(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.city_revenue_yoy(m.monthly_sums, m.listing_attributes)
 
 
 def city_revenue_rolling_3m(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_revenue_rolling_3m(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.city_revenue_rolling_3m(m.monthly_sums, m.listing_attributes)
 
 
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:

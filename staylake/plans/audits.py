@@ -233,7 +233,7 @@ def cast_failure_profile(raw: RawTables) -> DataFrame:
         ("raw_listings", raw.listings, "bedrooms", out_of_int),
         ("raw_listings", raw.listings, "bathrooms", rounded_out_of_int),
         ("raw_listings", raw.listings, "price_per_night", money_overflow),
-        ("raw_hosts", raw.hosts, "response_rate", lambda c: F.abs(F.col(c)) >= F.lit(1000)),
+        ("raw_hosts", raw.hosts, "response_rate", lambda c: (F.col(c) >= 1000) | (F.col(c) <= -1000)),
     ]
     parts = []
     for table in ("raw_bookings", "raw_listings", "raw_hosts"):
@@ -337,19 +337,24 @@ def nightly_rate_percentiles_room_type(dim_listings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_bookings_month(fct_bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and HyperLogLog++ estimate of distinct bookings per month."""
+# Size of the distinct-count sketches (base-2 logarithm of their registers):
+# a standard error of about 0.6%, and near-exact small counts.
+SKETCH_SIZE = 14
+
+
+def approx_distinct_bookings_month(fct_bookings: DataFrame) -> DataFrame:
+    """Rows and a sketched estimate of distinct bookings per month."""
     return fct_bookings.groupBy(month_bucket("booking_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("booking_id", rsd).cast("double").alias("approx_bookings"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("booking_id", SKETCH_SIZE)).cast("double").alias("approx_bookings"),
     )
 
 
-def approx_active_listings_month(fct_bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of listings with a confirmed booking per month."""
+def approx_active_listings_month(fct_bookings: DataFrame) -> DataFrame:
+    """Sketched estimate of listings with a confirmed booking per month."""
     c = fct_bookings.where(F.col("booking_status") == F.lit(CONFIRMED))
     return c.groupBy(month_bucket("booking_date").alias("month")).agg(
-        F.approx_count_distinct("listing_id", rsd).cast("double").alias("approx_listings")
+        F.hll_sketch_estimate(F.hll_sketch_agg("listing_id", SKETCH_SIZE)).cast("double").alias("approx_listings")
     )
 
 

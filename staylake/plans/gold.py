@@ -119,6 +119,15 @@ def snapshot_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sums(stg_bookings: DataFrame) -> DataFrame:
+    """The snapshot's revenue and nights alone.  Plain sums need no grouping
+    by booking id, so each task adds up its own bookings before the shuffle."""
+    return stg_bookings.groupBy("listing_id", month_bucket("booking_date").alias("performance_month")).agg(
+        F.sum("nights_booked").cast("bigint").alias("total_nights_occupied"),
+        F.sum(gross_revenue("booking_amount", "cleaning_fee", "service_fee")).cast("decimal(22,2)").alias("total_monthly_gross_revenue"),
+    )
+
+
 def fct_monthly_listing_performance(stg_bookings: DataFrame) -> DataFrame:
     """Bookings, nights, revenue and cancellations per listing and booking
     month, over every status; months without bookings have no row."""

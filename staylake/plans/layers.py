@@ -56,3 +56,9 @@ class Layers:
     @cached_property
     def fct_monthly_listing_performance(self) -> DataFrame:
         return gold.fct_monthly_listing_performance(self.stg_bookings)
+
+    @cached_property
+    def monthly_sums(self) -> DataFrame:
+        """Revenue and nights of the monthly snapshot, for reports that need
+        neither booking nor cancellation counts."""
+        return gold.monthly_sums(self.stg_bookings)

@@ -25,17 +25,13 @@ def _with_dim(monthly: DataFrame, dim_listings: DataFrame, attrs: list[str]) ->
     return lookup(monthly, dim_listings, "listing_id", attrs)
 
 
-def _per_listing(monthly: DataFrame) -> DataFrame:
-    return monthly.groupBy("listing_id").agg(
-        F.sum("total_monthly_gross_revenue").alias("rev"),
-        F.sum("total_nights_occupied").alias("nights"),
-        F.sum("total_bookings_cancelled").alias("cancellations"),
-    )
+def _revenue_per_listing(monthly: DataFrame) -> DataFrame:
+    return monthly.groupBy("listing_id").agg(F.sum("total_monthly_gross_revenue").alias("rev"))
 
 
 def city_revenue(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:
     """All-time snapshot gross revenue per city (exact text, NULL a group)."""
-    joined = _with_dim(_per_listing(monthly), dim_listings, ["city"])
+    joined = _with_dim(_revenue_per_listing(monthly), dim_listings, ["city"])
     return joined.groupBy("city").agg(F.sum("rev").cast("decimal(32,2)").alias("total_revenue"))
 
 
@@ -118,7 +114,12 @@ def city_cancellation_demand_corr(monthly: DataFrame, dim_listings: DataFrame, k
 
 def country_revenue(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:
     """All-time revenue, nights, cancellations and listings per country."""
-    joined = _with_dim(_per_listing(monthly), dim_listings, ["country"])
+    per = monthly.groupBy("listing_id").agg(
+        F.sum("total_monthly_gross_revenue").alias("rev"),
+        F.sum("total_nights_occupied").alias("nights"),
+        F.sum("total_bookings_cancelled").alias("cancellations"),
+    )
+    joined = _with_dim(per, dim_listings, ["country"])
     return joined.groupBy("country").agg(
         F.sum("rev").cast("decimal(32,2)").alias("total_revenue"),
         F.sum("nights").cast("bigint").alias("nights_occupied"),
@@ -130,7 +131,7 @@ def country_revenue(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:
 def city_country_revenue(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:
     """All-time revenue and listings per (city, country): same-named cities
     of different countries stay apart."""
-    joined = _with_dim(_per_listing(monthly), dim_listings, ["city", "country"])
+    joined = _with_dim(_revenue_per_listing(monthly), dim_listings, ["city", "country"])
     return joined.groupBy("city", "country").agg(
         F.sum("rev").cast("decimal(32,2)").alias("total_revenue"),
         F.count("listing_id").alias("listings"),
@@ -200,7 +201,7 @@ def listing_share_of_city(monthly: DataFrame, dim_listings: DataFrame) -> DataFr
     an aggregate joined back by city (one row per city), not a window over
     all listings of a city, so a city holding a third of all listings is
     not sorted in one task."""
-    per = _with_dim(_per_listing(monthly), dim_listings, ["city"]).where(F.col("city").isNotNull())
+    per = _with_dim(_revenue_per_listing(monthly), dim_listings, ["city"]).where(F.col("city").isNotNull())
     per = per.select("city", "listing_id", F.col("rev").cast("decimal(32,2)").alias("listing_revenue"))
     cities = per.groupBy("city").agg(F.sum("listing_revenue").cast("decimal(32,2)").alias("city_revenue"))
     joined = per.join(cities, on="city", how="inner")

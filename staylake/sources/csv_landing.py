@@ -3,8 +3,7 @@
 Spark's CSV reader binds columns by position, so files whose headers list
 the same columns in another order (or with extra columns) would be silently
 misread if scanned together.  The scan therefore reads each file's header
-line first (one short read per file, spread over the executors), groups the
-files by header, reads each group with a schema in that group's column order
+record first, groups the files by header, reads each group with a schema in that group's column order
 and declared types, and aligns the groups by column name.  A column a file
 lacks is NULL; an empty field is NULL; a value that cannot take its declared
 type fails the job.
@@ -12,8 +11,10 @@ type fails the job.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Mapping, Sequence
-from urllib.parse import urlparse
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,37 +45,31 @@ def list_files(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     )
 
 
-def file_headers(spark: SparkSession, root: str, file_name: str) -> DataFrame:
-    """``(path, header)`` per file; the header's names are joined by U+001F.
+def header_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names of one CSV file, read to the end of its header record.
 
-    Each executor reads the first 64 KiB of its files only.  The reader is
-    defined here, self-contained, so it ships to the Python workers by value.
-    """
+    The file is opened as Spark opens it, so any store that Spark can read
+    works, with the session's credentials."""
+    jvm = spark._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    stream = place.getFileSystem(spark._jsc.hadoopConfiguration()).open(place)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        header = lines.readLine() or ""
+        # A line break inside a quoted name: the record goes on.
+        while header.count('"') % 2 and (more := lines.readLine()) is not None:
+            header += "\n" + more
+    finally:
+        lines.close()
+    return next(csv.reader(io.StringIO(header.removeprefix("\ufeff"))), [])
 
-    def read_headers(batches):
-        import csv as _csv
-        import io as _io
-        from urllib.parse import unquote as _unquote
-        from urllib.parse import urlparse as _urlparse
 
-        import pandas as _pd
-        from pyarrow import fs as _fs
-
-        for batch in batches:
-            headers = []
-            for path in batch["path"]:
-                parsed = _urlparse(path)
-                if parsed.scheme in ("", "file"):
-                    filesystem, inner = _fs.LocalFileSystem(), _unquote(parsed.path)
-                else:
-                    filesystem, inner = _fs.FileSystem.from_uri(path)
-                with filesystem.open_input_stream(inner) as stream:
-                    first = stream.read(1 << 16).decode("utf-8-sig").splitlines()[:1]
-                row = next(_csv.reader(_io.StringIO(first[0]))) if first else []
-                headers.append("\x1f".join(row))
-            yield _pd.DataFrame({"path": batch["path"], "header": headers})
-
-    return list_files(spark, root, file_name).mapInPandas(read_headers, "path string, header string")
+def file_headers(spark: SparkSession, root: str, file_name: str) -> list[tuple[str, list[str]]]:
+    """Path and column names of every file, in path order.  Only the header
+    records reach the driver, which opens several files at a time."""
+    paths = sorted(r["path"] for r in list_files(spark, root, file_name).collect())
+    with ThreadPoolExecutor(16) as pool:
+        return list(zip(paths, pool.map(lambda path: header_columns(spark, path), paths)))
 
 
 def _schema(cols: Sequence[str], types: Mapping[str, str]) -> StructType:
@@ -86,16 +81,17 @@ def _schema(cols: Sequence[str], types: Mapping[str, str]) -> StructType:
 def header_groups(spark: SparkSession, root: str, file_name: str) -> list[tuple[list[str], list[str]]]:
     """Files grouped by header: ``[(columns, paths), ...]`` ordered by the
     first path of each group.  Only file metadata reaches the driver."""
-    headed = file_headers(spark, root, file_name)
-    grouped = headed.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    out = [(r["header"].split("\x1f") if r["header"] else [], list(r["paths"])) for r in grouped]
-    return sorted(out, key=lambda g: g[1][0])
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, columns in file_headers(spark, root, file_name):
+        groups.setdefault(tuple(columns), []).append(path)
+    return [(list(columns), paths) for columns, paths in groups.items()]
 
 
-def relative_path(root: str) -> Column:
+def relative_path(spark: SparkSession, root: str) -> Column:
     """Path of the row's file (``_metadata.file_path``) relative to ``root``."""
-    base = urlparse(root).path.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
+    base = spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/") + "/"
+    # The metadata path is percent-encoded; a plus sign in it is a plus sign.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return path.substr(F.instr(path, base) + F.lit(len(base)), F.lit(1 << 30))
 
 
@@ -144,7 +140,7 @@ def scan_csv(
     for cols, paths in groups:
         df = spark.read.schema(_schema(cols, types)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
         if source_column:
-            df = df.withColumn(source_column, relative_path(root))
+            df = df.withColumn(source_column, relative_path(spark, root))
         parts.append(df)
     if not parts:
         empty = _schema(order, types)
@@ -191,11 +187,8 @@ def land_in_file_order(
     widens the landing table; rows landed earlier read it as NULL."""
     spark = warehouse.spark
     types = landing_types(dataset)
-    files = file_headers(spark, root, f"{dataset}.csv")
-    ordered = [(r["path"], r["header"]) for r in files.orderBy("path").collect()]
     runs: list[tuple[list[str], list[str]]] = []
-    for path, header in ordered:
-        cols = header.split("\x1f") if header else []
+    for path, cols in file_headers(spark, root, f"{dataset}.csv"):
         if runs and runs[-1][0] == cols:
             runs[-1][1].append(path)
         else:
@@ -208,7 +201,7 @@ def land_in_file_order(
             .options(**CSV_OPTIONS)
             .option("multiLine", str(MULTI_LINE.get(dataset, True)).lower())
             .csv(paths)
-            .withColumn("source_file", relative_path(root))
+            .withColumn("source_file", relative_path(spark, root))
         )
         result = warehouse.append(df, layer, table)
     return result

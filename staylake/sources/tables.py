@@ -66,7 +66,39 @@ class Warehouse:
             )
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
+        """Whether the table is there, in this session's catalog or, written
+        by an earlier session, only in the warehouse folder.  A table found
+        there is entered in the catalog."""
+        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
+            return True
+        version = self._recorded_version(layer, name)
+        if version is None:
+            return False
+        path = f"{self.root}/{self.database(layer)}/{name}/{version}"
+        schema = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        self._ensure_database(layer)
+        with _CATALOG_LOCK:
+            self._create(layer, name, path, schema)
+        return True
+
+    # -- versions ------------------------------------------------------------
+    # The catalog may forget tables when a session ends, so each change of
+    # version also leaves an empty file beside the data, named by a running
+    # number and the version.
+    def _version_files(self, layer: str, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{self.database(layer)}/{name}/_versions")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return files, path, sorted(n for n in names if "." in n and n[0].isdigit())
+
+    def _recorded_version(self, layer: str, name: str) -> str | None:
+        names = self._version_files(layer, name)[2]
+        return names[-1].partition(".")[2] if names else None
+
+    def _record_version(self, layer: str, name: str, version: str) -> None:
+        files, path, names = self._version_files(layer, name)
+        number = int(names[-1].partition(".")[0]) + 1 if names else 1
+        files.create(self.spark._jvm.org.apache.hadoop.fs.Path(path, f"{number:012d}.{version}"), False).close()
 
     # -- reads -------------------------------------------------------------
     def table(self, layer: str, name: str) -> DataFrame:
@@ -79,21 +111,26 @@ class Warehouse:
         stored table (a fresh scan, so later plans start from the files
         rather than from ``df``'s lineage)."""
         self._ensure_database(layer)
-        path = f"{self.root}/{self.database(layer)}/{name}/{_version_id()}"
+        version = _version_id()
+        path = f"{self.root}/{self.database(layer)}/{name}/{version}"
         df.write.mode("errorifexists").parquet(path)
         with _CATALOG_LOCK:
+            self._record_version(layer, name, version)
             self._point(layer, name, path, df.schema)
             return self.table(layer, name)
 
     def _point(self, layer: str, name: str, path: str, schema: StructType) -> None:
         qualified = self.qualified(layer, name)
-        if self.exists(layer, name):
+        if self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
             kind = self.spark.catalog.getTable(f"{self.database(layer)}.{name}").tableType
             if kind != "EXTERNAL":
                 raise RuntimeError(f"{qualified} is a {kind} table; refusing to replace it")
             # Dropping an external table removes only the catalog entry.
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} ({schema.toDDL()}) USING parquet LOCATION {_quoted(path)}")
+        self._create(layer, name, path, schema)
+
+    def _create(self, layer: str, name: str, path: str, schema: StructType) -> None:
+        self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} ({schema.toDDL()}) USING parquet LOCATION {_quoted(path)}")
 
     # -- append ------------------------------------------------------------
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -104,15 +141,15 @@ class Warehouse:
         """
         self._ensure_database(layer)
         qualified = self.qualified(layer, name)
-        if not self.exists(layer, name):
-            path = f"{self.root}/{self.database(layer)}/{name}/data"
-            self.spark.sql(f"CREATE TABLE {qualified} ({df.schema.toDDL()}) USING parquet LOCATION {_quoted(path)}")
-        current = self.table(layer, name).schema
-        known = {f.name for f in current.fields}
-        added = [f for f in df.schema.fields if f.name not in known]
-        if added:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({cols})")
+        with _CATALOG_LOCK:
+            if not self.exists(layer, name):
+                self._record_version(layer, name, "data")
+                self._create(layer, name, f"{self.root}/{self.database(layer)}/{name}/data", df.schema)
+            known = {f.name for f in self.table(layer, name).schema.fields}
+            added = [f for f in df.schema.fields if f.name not in known]
+            if added:
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+                self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({cols})")
         target = self.table(layer, name).schema
         incoming = set(df.columns)
         aligned = df.select(

@@ -34,7 +34,7 @@ def csv_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.csv(root)
-    return stream.withColumn("source_file", relative_path(root))
+    return stream.withColumn("source_file", relative_path(spark, root))
 
 
 def land_stream(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:

@@ -93,3 +93,16 @@ def test_undeclared_columns_can_be_inferred(spark):
     assert text.schema["listings"].dataType.simpleString() == "string"
     assert typed.schema["listings"].dataType.simpleString() == "int"
     assert typed.first()["listings"] == 4
+
+
+def test_long_headers_odd_folders_and_line_breaks_in_names(spark):
+    # Invented files: a header of over 64 KiB with two-byte characters all
+    # along it, folders with blanks, accents, plus and percent signs, and a
+    # column name with a line break.
+    root = os.path.join(tempfile.mkdtemp(prefix="staylake-csv-"), "my root")
+    wide = ",".join(["host_id", *(f"é{'ü' * 90}{i}" for i in range(400))])
+    assert len(wide.encode()) > 1 << 16
+    write(root, "a b+c/50%/hosts.csv", wide + "\n1" + "," * 400 + "\n")
+    write(root, "é/hosts.csv", 'host_id,"two\nlines"\n2,x\n')
+    got = scan_csv(spark, root, "hosts.csv", {"host_id": "bigint"}).select("host_id", "two\nlines", "source_file").collect()
+    assert sorted(map(tuple, got)) == [(1, None, "a b+c/50%/hosts.csv"), (2, "x", "é/hosts.csv")]
