@@ -9,8 +9,8 @@
    full sets.  Confirmed links make first components.
 4. Where a bucket still spans several components, all its members outside the
    largest one are compared with everything in the bucket that they are not
-   yet connected to.  So a bucket of thousands of copies costs about one
-   comparison per copy, not one per pair, and no connection is lost.
+   yet connected to, block by block.  So a bucket of thousands of copies costs
+   about one comparison per copy, not one per pair, and no connection is lost.
 5. Large-star and small-star steps join the links to components.
 
 Defined results for odd input: a text with fewer words than a shingle is one
@@ -37,6 +37,9 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 BANDS, BAND_ROWS = 28, 5
 
+# Documents of a bucket that are compared together.
+BLOCK_DOCS = 64
+
 _random = np.random.default_rng(20_240_501)
 _FACTORS = _random.integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)
@@ -130,6 +133,62 @@ def _close_in_size(x: str, y: str):
     return 100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)
 
 
+def links_between_parts(crowded: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between members of a bucket that ``joined`` has in
+    different components.
+
+    Members outside a bucket's largest component are compared with the whole
+    bucket.  Both sides meet in blocks of about :data:`BLOCK_DOCS` documents,
+    so rows move per block and only confirmed links come out."""
+    placed = crowded.join(joined.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "bucket", "doc", F.coalesce("component", "doc").alias("component")
+    )
+    placed = stored(placed, "placed")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("parts")
+    )
+    split = stored(largest.where("parts > 1").select("bucket", "members", F.col("main.component").alias("main")), "split-buckets")
+    block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("members") / BLOCK_DOCS)).alias("block")
+    members = placed.join(split, "bucket").select("bucket", block, "doc", "component", (F.col("component") != F.col("main")).alias("outside"))
+    members = stored(members.join(sets, "doc"), "parted")
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("bucket", "block").agg(F.collect_list(F.struct("doc", "component", "shingles")).alias(name)).drop("block")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                link
+                for i in range(len(batch))
+                for link in block_links(batch.column("outsiders")[i].as_py(), batch.column("everyone")[i].as_py())
+            ]
+            a, b = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    met = blocks(members.where("outside"), "outsiders").join(blocks(members, "everyone"), "bucket")
+    return met.select("outsiders", "everyone").mapInArrow(compare, "a long, b long").distinct()
+
+
+def block_links(outsiders: list[dict], everyone: list[dict]) -> Iterator[tuple[int, int]]:
+    """Similar pairs of one document of each list, in different components."""
+    sets = [np.frombuffer(row["shingles"], np.uint64) for row in everyone]
+    sizes = np.array([len(s) for s in sets])
+    owners, hashes = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+    order = np.argsort(hashes, kind="stable")
+    owners, hashes = owners[order], hashes[order]
+    components = np.array([row["component"] for row in everyone])
+    for row in outsiders:
+        own = np.frombuffer(row["shingles"], np.uint64)
+        first, last = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
+        runs = last - first
+        places = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+        shared = np.bincount(owners[places], minlength=len(sets))
+        similar = 100 * shared >= SIMILAR_PERCENT * (len(own) + sizes - shared)
+        for i in np.flatnonzero(similar & (components != row["component"])):
+            yield min(row["doc"], everyone[i]["doc"]), max(row["doc"], everyone[i]["doc"])
+
+
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     document it is connected with, itself included) and ``kept`` (whether it
@@ -150,24 +209,7 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFra
     links = stored(confirmed(starred, sets), "links")
     joined = connected_components(links)
 
-    # What the stars left apart.
-    placed = crowded.join(joined.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "bucket", "doc", "size", F.coalesce("component", "doc").alias("component")
-    )
-    placed = stored(placed, "placed")
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    split = stored(largest.where("parts > 1").select("bucket", F.col("main.component").alias("main")), "split-buckets")
-    outside = placed.join(split, "bucket").where(F.col("component") != F.col("main"))
-    outside = outside.select("bucket", F.col("doc").alias("x"), F.col("size").alias("x_size"), F.col("component").alias("x_component"))
-    apart = (
-        placed.join(outside, "bucket")
-        .where((F.col("component") != F.col("x_component")) & _close_in_size("size", "x_size"))
-        .select(F.least("doc", "x").alias("a"), F.greatest("doc", "x").alias("b"))
-        .distinct()
-        .join(starred, ["a", "b"], "left_anti")
-    )
-    late_links = confirmed(stored(apart, "pairs"), sets)
+    late_links = stored(links_between_parts(crowded, joined, sets), "links")
     components = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late_links))
 
     of_class = classes.join(components, F.col("first_doc") == F.col("node"), "left").select(

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylake.session import configure, shared_root
 
-# Rows per Arrow batch sent to Python.  Texts can be long, so batches are
-# kept small: a worker then holds a few megabytes of text at a time.
+# Rows and bytes per Arrow batch sent to Python.  Texts can be long, so
+# batches are kept small: a worker then holds a few megabytes at a time.
 ARROW_ROWS = 256
+ARROW_BYTES = 16 * 1024 * 1024
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings that the corpus operators rely on."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
     return spark
 
 
