@@ -31,9 +31,9 @@ from staylake.llm.storage import stored
 # Vectors link when their cosine is at least this.
 SIMILAR = 0.98
 BLOCKS, CODEWORDS = 3, 64
-# Directions that an average vector belongs to, of CODEWORDS ** BLOCKS.  Two
-# vectors at the threshold share each with a chance of about 3 in 4.
-FILTERS_PER_VECTOR = 40
+# Directions that a vector belongs to, of CODEWORDS ** BLOCKS: on average, and
+# at least.  Two vectors at the threshold share most of them.
+FILTERS_PER_VECTOR = 48
 
 
 def codebooks(width: int) -> list[np.ndarray]:
@@ -66,15 +66,17 @@ def block_products(vectors: np.ndarray, books: list[np.ndarray]) -> list[np.ndar
 
 def decode(products: list[np.ndarray], threshold: float) -> list[int]:
     """All directions whose inner product reaches ``threshold``, for the block
-    products of one vector.  Branches that cannot reach it are not followed."""
+    products of one vector.  Branches that cannot reach it are not followed.
+    For a vector with too few of them the threshold is lowered."""
     rest = np.cumsum([0.0, *(p.max() for p in reversed(products))])[::-1]
     sums, codes = np.zeros(1), np.zeros(1, np.int64)
     for own, best_after in zip(products, rest[1:]):
         total = sums[:, None] + own[None, :]
         at, word = np.nonzero(total + best_after >= threshold)
         sums, codes = total[at, word], codes[at] * CODEWORDS + word
-    # No vector goes without a filter: at least its best direction.
-    return codes.tolist() or [int(sum(int(p.argmax()) * CODEWORDS ** (len(products) - 1 - i) for i, p in enumerate(products)))]
+    if len(codes) < min(FILTERS_PER_VECTOR, CODEWORDS ** len(products)):
+        return decode(products, threshold - 0.02)
+    return codes.tolist()
 
 
 def _usable(vector: list | None) -> np.ndarray | None:
