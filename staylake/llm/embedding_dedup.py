@@ -50,7 +50,8 @@ def filter_threshold(books: list[np.ndarray], width: int) -> float:
     """Inner product that random unit vectors reach with
     :data:`FILTERS_PER_VECTOR` directions on average."""
     random = np.random.default_rng(1)
-    sample = random.standard_normal((400, width))
+    # Few vectors: each has CODEWORDS ** BLOCKS inner products.
+    sample = random.standard_normal((12, width))
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     total = np.zeros((len(sample), 1))
     for products in block_products(sample, books):

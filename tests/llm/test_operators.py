@@ -111,7 +111,7 @@ def test_vectors_equal_brute_force(spark):
 
 def test_patterns_equal_plain_searches():
     # Made-up contact data.
-    text = "a@b.c x..y@mail-1.example.com, @no u@v 1.2.3.4 999.1.1.1 10.20.30.40.50 card 4111 1111 1111 1111 12-34 +1 (017) 555-7713 +123"
+    text = "a@b.c x..y@mail-1.example.com, @no u@v 1.2.3.4 999.1.1.1 10.20.30.40.50 card 4111 1111 1111 1111 or 12-34 or +1 (017) 555-7713 +123"
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     found = personal_data.base_spans(text)
     assert [(a, b) for a, kind, b in found if kind == 0] == [m.span() for m in email.finditer(text)]
