@@ -119,10 +119,15 @@ def linked(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
-                x, y = _usable(left), _usable(right)
-                keep.append(len(x) == len(y) and float(x @ y) / float(np.sqrt(x @ x) * np.sqrt(y @ y)) >= SIMILAR)
+            widths = [batch.column(side).value_lengths().to_numpy() for side in ("left", "right")]
+            keep = np.zeros(len(batch), bool)
+            for width in np.unique(widths[0]):
+                # Vectors of one width make a matrix each.
+                same = (widths[0] == width) & (widths[1] == width)
+                x, y = (part.flatten().to_numpy().reshape(-1, width) for part in batch.filter(pa.array(same)).select(["left", "right"]).columns)
+                x, y = (m / np.abs(m).max(axis=1, keepdims=True) for m in (x, y))
+                sizes = np.sqrt((x * x).sum(axis=1)) * np.sqrt((y * y).sum(axis=1))
+                keep[same] = (x * y).sum(axis=1) / sizes >= SIMILAR
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = vectors.select(F.col("vec").alias("a"), F.col("embedding").alias("left"))
