@@ -39,7 +39,7 @@ WINDOW, STRIDE = 32, 24
 WIDTH, OWN_CLASSES, SHARED_CLASSES = 16, 120, 8
 TRAINING_TEXTS, STEPS, BATCH_WINDOWS = 2_000, 600, 96
 # Windows scored at once; few enough to stay in a processor's cache.
-SCORED_WINDOWS = 48
+SCORED_WINDOWS = 64
 # Commonest words, held by every worker; all others are looked up by a join.
 COMMON_WORDS = 150_000
 # Distinct words a task counts before it hands on partial counts.
@@ -61,6 +61,23 @@ class Classes:
         self.within = np.log10(smooth / np.bincount(self.of, smooth)[self.of])
 
 
+def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """exp(``logits`` - shift), its row totals, and the shift.
+
+    Finding each row's maximum costs more than the exponentials, so rows are
+    shifted by it only if some total would leave the range of the numbers."""
+    # A product with ones adds up short rows faster than sum does.
+    ones = np.ones((logits.shape[-1], 1), np.float32)
+    with np.errstate(over="ignore"):
+        powers = np.exp(logits)
+        total = powers @ ones
+    if not total.size or (total.min() > 1e-20 and total.max() < 1e20):
+        return powers, total, 0.0
+    top = logits.max(axis=-1, keepdims=True)
+    powers = np.exp(logits - top)
+    return powers, powers @ ones, top
+
+
 class AttentionModel:
     """One causal self-attention layer that predicts the next class."""
 
@@ -86,20 +103,19 @@ class AttentionModel:
         p = self.parts
         x = p["tokens"][ids] + p["places"][: ids.shape[1]]
         q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        scores = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
+        scores = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
         # A token sees itself and what came before it.
         scores += np.triu(np.full((ids.shape[1],) * 2, -1e9, np.float32), 1)
-        scores -= scores.max(axis=2, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=2, keepdims=True)
+        scores, total, _ = exponentials(scores)
+        scores /= total
         return x, q, k, v, scores, x + scores @ v
 
     def class_logs(self, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Logits of the next class, and the logarithm of their total."""
         logits = mixed @ self.parts["out"]
         logits += self.parts["bias"]
-        top = logits.max(axis=-1, keepdims=True)
-        return logits, np.log(np.exp(logits - top).sum(axis=-1, keepdims=True)) + top
+        _, total, top = exponentials(logits)
+        return logits, np.log(total) + top
 
     def slopes(self, ids: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss over the ``real`` targets."""

@@ -129,6 +129,13 @@ def test_attention_windows_count_every_token_once_and_sum_to_one():
     assert one_token == pytest.approx(1, abs=1e-3)
 
 
+def test_exponentials_of_any_size():
+    for shift in (0, 500, -500):
+        powers, total, top = causal_lm.exponentials(np.array([[0, 1, 2], [1, 1, 1]], np.float32) + np.float32(shift))
+        assert np.log(total[:, 0]) + np.ravel(top) == pytest.approx(shift + np.log([1 + np.e + np.e**2, 3 * np.e]), rel=1e-5)
+        assert (powers / total).sum(axis=1) == pytest.approx(1)
+
+
 def test_quality_agrees_with_true_labels(spark, sf001):
     marked = jobs.text_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     rows = marked.select("good", "quality").collect()
