@@ -101,8 +101,10 @@ class AttentionModel:
         """What the layer knows after each token of the windows ``ids``: the
         last of the returned arrays; the others serve training."""
         p = self.parts
-        x = p["tokens"][ids] + p["places"][: ids.shape[1]]
-        q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
+        x = p["tokens"].take(ids, axis=0)
+        x += p["places"][: ids.shape[1]]
+        # One product of all rows is faster than one for each window.
+        q, k, v = ((x.reshape(-1, WIDTH) @ p[name]).reshape(x.shape) for name in ("query", "key", "value"))
         scores = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
         # A token sees itself and what came before it.
         scores += np.triu(np.full((ids.shape[1],) * 2, -1e9, np.float32), 1)
@@ -184,7 +186,8 @@ def score_texts(texts: list[np.ndarray], model: AttentionModel, classes: Classes
     for i in range(0, len(inputs), SCORED_WINDOWS):
         counted = fresh[i : i + SCORED_WINDOWS]
         wanted = targets[i : i + SCORED_WINDOWS][counted]
-        logits, whole = model.class_logs(model.attend(inputs[i : i + SCORED_WINDOWS])[-1][counted])
+        mixed = model.attend(inputs[i : i + SCORED_WINDOWS])[-1].reshape(-1, WIDTH)
+        logits, whole = model.class_logs(mixed.take(np.flatnonzero(counted), axis=0))
         logs = (logits[np.arange(len(wanted)), classes.of[wanted]] - whole[:, 0]) / math.log(10) + classes.within[wanted]
         total += np.bincount(np.repeat(owners[i : i + SCORED_WINDOWS], counted.sum(axis=1)), logs, minlength=len(texts))
     return total
@@ -198,8 +201,8 @@ def _subword_counts(training: DataFrame, vocabulary: str, size: int) -> np.ndarr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, total = encoder(vocabulary), np.zeros(size, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                total += np.bincount(text_ids(subwords, text, size - 1), minlength=size)
+            ids = [text_ids(subwords, text, size - 1) for text in batch.column(0).to_pylist()]
+            total += np.bincount(np.concatenate(ids), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
