@@ -15,9 +15,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.plans import audits, quality, reports, trends
+from staylake.plans import audits, history, quality, quarantine, reports, trends
 from staylake.plans.build import bronze_copy as _bronze_copy
 from staylake.plans.build import model_build_run as _model_build_run
+from staylake.plans.dashboard import StoredLayers
+from staylake.plans.dashboard import dashboard_refresh as _dashboard_refresh
 from staylake.plans.incremental import bookings_latest_state as _bookings_latest_state
 from staylake.plans.incremental import monthly_performance_incremental as _monthly_performance_incremental
 from staylake.plans.layers import Layers
@@ -44,6 +46,12 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, namespace=f"{tail}_{digest}_")
 
 
+def gold_tables(spark: SparkSession, root: str, stored: bool) -> Layers | StoredLayers:
+    """What reports read: models derived from the landing tables or, if
+    ``stored``, the gold tables of the last ``model_build_run``."""
+    return StoredLayers(warehouse(spark, root)) if stored else layers(spark, root)
+
+
 # -- models that write their table -------------------------------------------
 
 
@@ -92,38 +100,70 @@ def monthly_performance_incremental(spark: SparkSession, root: str) -> DataFrame
     return _monthly_performance_incremental(warehouse(spark, root), read_raw(spark, root).bookings)
 
 
+def dim_listings_history(spark: SparkSession, root: str) -> DataFrame:
+    built = history.dim_listings_history(layers(spark, root).raw.listings)
+    return warehouse(spark, root).replace(built, "gold", "dim_listings_history")
+
+
+def bookings_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    raw = layers(spark, root).raw
+    return quarantine.bookings_quarantine(warehouse(spark, root), raw.bookings, raw.listings)
+
+
 # -- dashboard reports -------------------------------------------------------
 
 
-def marketplace_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.marketplace_kpis(layers(spark, root).fct_bookings)
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """All dashboard figures from the gold tables that ``model_build_run``
+    has stored; fails if one is missing."""
+    return _dashboard_refresh(StoredLayers(warehouse(spark, root)))
 
 
-def revenue_by_room_type(spark: SparkSession, root: str) -> DataFrame:
-    m = layers(spark, root)
+def marketplace_kpis(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
+    return reports.marketplace_kpis(gold_tables(spark, root, stored).fct_bookings)
+
+
+def revenue_by_room_type(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
+    m = gold_tables(spark, root, stored)
     return reports.revenue_by_room_type(m.fct_bookings, m.listing_attributes)
 
 
-def top_cities(spark: SparkSession, root: str) -> DataFrame:
-    m = layers(spark, root)
+def top_cities(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
+    m = gold_tables(spark, root, stored)
     return trends.top_cities(m.monthly_sums, m.listing_attributes)
 
 
-def monthly_city_trends(spark: SparkSession, root: str) -> DataFrame:
-    m = layers(spark, root)
+def monthly_city_trends(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
+    m = gold_tables(spark, root, stored)
     return trends.monthly_city_trends(m.fct_monthly_listing_performance, m.listing_attributes)
 
 
-def room_type_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    m = layers(spark, root)
+def room_type_revenue_share(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
+    m = gold_tables(spark, root, stored)
     return reports.room_type_revenue_share(m.fct_bookings, m.listing_attributes)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    m = layers(spark, root)
+def quality_report(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
+    m = gold_tables(spark, root, stored)
     return quality.quality_report(m.listing_attributes, m.fct_bookings, m.fct_monthly_listing_performance)
 
 
+# -- changes over time -------------------------------------------------------
+
+
+def fct_bookings_as_of_listing(spark: SparkSession, root: str) -> DataFrame:
+    m = layers(spark, root)
+    return history.fct_bookings_as_of_listing(m.fct_bookings, history.dim_listings_history(m.raw.listings))
+
+
+def booking_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return history.booking_status_transitions(layers(spark, root).raw.bookings)
+
+
+def listing_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return history.listing_retention_cohorts(layers(spark, root).fct_bookings)
+
+
 # -- further reports on the booking fact -------------------------------------
 
 

@@ -59,7 +59,8 @@ def stg_hosts(bronze_hosts: DataFrame) -> DataFrame:
     return first.withColumn("row_num", F.lit(1).cast("bigint"))
 
 
-def typed_listings(bronze_listings: DataFrame) -> DataFrame:
+def typed_listings(bronze_listings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The staged listing columns, followed by the ``keep`` columns unchanged."""
     return bronze_listings.select(
         F.col("listing_id").cast("bigint").alias("listing_id"),
         F.col("host_id").cast("bigint").alias("host_id"),
@@ -71,6 +72,7 @@ def typed_listings(bronze_listings: DataFrame) -> DataFrame:
         F.col("bedrooms").cast("int").alias("bedrooms"),
         round_to_int("bathrooms").alias("bathrooms"),
         to_money("price_per_night").alias("price_per_night"),
+        *keep,
     )
 
 

@@ -105,6 +105,13 @@ class Warehouse:
         """The current version of a table."""
         return self.spark.table(self.qualified(layer, name))
 
+    def stored(self, layer: str, name: str) -> DataFrame:
+        """The current version of a table that an earlier run, perhaps in
+        another session, has stored; an error if there is none."""
+        if not self.exists(layer, name):
+            raise LookupError(f"{self.qualified(layer, name)} is not stored under {self.root}; build the models first")
+        return self.table(layer, name)
+
     # -- replace -----------------------------------------------------------
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Write ``df`` as the new content of ``layer.name`` and return the
