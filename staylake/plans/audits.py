@@ -9,6 +9,7 @@ arrive.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -389,3 +390,20 @@ def late_record_impact(raw_bookings: DataFrame) -> DataFrame:
         F.sum(F.when(late, gross)).cast("decimal(22,2)").alias("late_gross_revenue"),
     )
     return out.withColumn("late_share_pct", percent_of("late_gross_revenue", "gross_revenue"))
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of ``tables``.
+
+    Values are counted before they are counted as distinct, so a value that
+    fills most of a column reaches the shuffle once a task."""
+    parts = []
+    for name, df in tables.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns]))
+        parts.append(df.select(F.lit(name).alias("table_name"), cells.alias("cell")).select("table_name", "cell.*"))
+    values = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0).cast("bigint")).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+    )

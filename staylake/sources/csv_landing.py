@@ -31,6 +31,30 @@ CSV_OPTIONS = {
 }
 
 
+# Texts that CSV readers of data-frame libraries take as a missing value.
+COMMON_NULL_TOKENS = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
+
 def list_files(spark: SparkSession, root: str, file_name: str) -> DataFrame:
     """One row per file named ``file_name`` at any depth under ``root``.
 
@@ -109,6 +133,11 @@ def infer_types(spark: SparkSession, paths: Sequence[str], columns: Sequence[str
     return {f.name: f.dataType.simpleString() for f in inferred.fields if f.name in set(columns)}
 
 
+def _without_tokens(column: str, tokens: Sequence[str]) -> Column:
+    text = F.col(f"`{column}`")
+    return F.when(~text.isin(*tokens), text)
+
+
 def scan_csv(
     spark: SparkSession,
     root: str,
@@ -117,6 +146,7 @@ def scan_csv(
     multi_line: bool = True,
     source_column: str | None = "source_file",
     infer_undeclared: bool = False,
+    null_tokens: Sequence[str] = ("",),
 ) -> DataFrame:
     """Every CSV file named ``file_name`` under ``root`` as one DataFrame.
 
@@ -125,7 +155,12 @@ def scan_csv(
     the files that carry them (an extra pass over those files only).  Output
     columns: the declared columns in declaration order, then any other
     columns in order of first appearance, then ``source_column`` (the file's
-    path relative to ``root``) when given."""
+    path relative to ``root``) when given.
+
+    Fields equal to one of ``null_tokens`` (whole and exact) are NULL; the
+    empty field always is.  Any other text in a column of numbers, dates or
+    times fails the job."""
+    tokens = [t for t in null_tokens if t]
     groups = header_groups(spark, root, file_name)
     order = list(types)
     for cols, _ in groups:
@@ -138,7 +173,11 @@ def scan_csv(
                 types.update(infer_types(spark, paths, undeclared, multi_line))
     parts = []
     for cols, paths in groups:
-        df = spark.read.schema(_schema(cols, types)).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
+        # With tokens to look for, every field is read as text and cast later.
+        schema = _schema(cols, {} if tokens else types)
+        df = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
+        if tokens:
+            df = df.select(*[_without_tokens(c, tokens).cast(types.get(c, "string")).alias(c) for c in cols], "_metadata")
         if source_column:
             df = df.withColumn(source_column, relative_path(spark, root))
         parts.append(df)
@@ -168,13 +207,17 @@ def ingest(
     root: str,
     datasets: Sequence[str] = ("hosts", "listings", "bookings"),
     layer: str = "landing",
+    null_tokens: Sequence[str] = ("",),
 ) -> DataFrame:
     """Append every ``<dataset>.csv`` under ``root`` to landing table
     ``layer.<dataset>`` (created on first load) and report row counts after
-    the load.  Loading the same files twice appends them twice."""
+    the load.  Loading the same files twice appends them twice.  Fields equal to
+    one of ``null_tokens`` land as NULL."""
     tables = {}
     for ds in datasets:
-        df = scan_csv(warehouse.spark, root, f"{ds}.csv", landing_types(ds), multi_line=MULTI_LINE.get(ds, True))
+        df = scan_csv(
+            warehouse.spark, root, f"{ds}.csv", landing_types(ds), multi_line=MULTI_LINE.get(ds, True), null_tokens=null_tokens
+        )
         tables[ds] = warehouse.append(df, layer, ds)
     return row_counts(tables)
 

@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from staylake.sources.csv_landing import ingest, land_in_file_order, scan_csv
+from staylake.sources.csv_landing import COMMON_NULL_TOKENS, ingest, land_in_file_order, scan_csv
 from staylake.sources.tables import Warehouse
 
 HOST_TYPES = {
@@ -106,3 +106,16 @@ def test_long_headers_odd_folders_and_line_breaks_in_names(spark):
     write(root, "é/hosts.csv", 'host_id,"two\nlines"\n2,x\n')
     got = scan_csv(spark, root, "hosts.csv", {"host_id": "bigint"}).select("host_id", "two\nlines", "source_file").collect()
     assert sorted(map(tuple, got)) == [(1, None, "a b+c/50%/hosts.csv"), (2, "x", "é/hosts.csv")]
+
+
+def test_null_tokens_are_matched_whole_and_exactly(spark, tmp_path):
+    # Made-up hosts; "NA" stands for a missing value in three columns.
+    write(str(tmp_path), "hosts.csv", "host_id,host_name,host_since,is_superhost,response_rate,created_at\n"
+                                      "1,NA,NA,t,NA,2024-01-01T00:00:00Z\n"
+                                      '2,Nadia NA,2020-01-01,na,7,2024-01-01T00:00:00Z\n')
+    df = scan_csv(spark, str(tmp_path), "hosts.csv", HOST_TYPES, null_tokens=COMMON_NULL_TOKENS)
+    got = sorted(tuple(r)[:5] + (r["source_file"],) for r in df.collect())
+    assert got == [(1, None, None, "t", None, "hosts.csv"), (2, "Nadia NA", dt.date(2020, 1, 1), "na", 7, "hosts.csv")]
+    assert df.schema["response_rate"].dataType.simpleString() == "bigint"
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        scan_csv(spark, str(tmp_path), "hosts.csv", HOST_TYPES).collect()
