@@ -40,7 +40,8 @@ WIDTH, OWN_CLASSES, SHARED_CLASSES = 16, 120, 8
 TRAINING_TEXTS, STEPS, BATCH_WINDOWS = 2_000, 600, 96
 # Windows scored at once; few enough to stay in a processor's cache.
 SCORED_WINDOWS = 64
-# Commonest words, held by every worker; all others are looked up by a join.
+# At most this many of the commonest words are held by every worker; all others
+# are looked up by a join.
 COMMON_WORDS = 150_000
 # Distinct words a task counts before it hands on partial counts.
 COUNTED_WORDS = 400_000
@@ -258,6 +259,23 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame, most: int) -> DataFrame:
+    """The commonest words of ``counts``, ``most`` at the most.
+
+    Sorting for them would send as many words from every partition to one
+    place.  So words are put into levels by count, a few hundred at any size,
+    and the highest levels that fit are taken whole."""
+    level = F.floor(F.log2("n") * 8)
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    held, lowest = 0, math.inf
+    for row in levels:
+        held += row["words"]
+        if held > most:
+            break
+        lowest = row["level"]
+    return counts.where(level >= F.lit(float(lowest)))
+
+
 def language_scores(documents: DataFrame, held_out: Column, vocabulary: str | None = None) -> DataFrame:
     """Score all ``documents``, learning only from those not ``held_out``.
 
@@ -272,7 +290,7 @@ def language_scores(documents: DataFrame, held_out: Column, vocabulary: str | No
 
     counts = stored(word_counts(training), "word-counts")
     n, v, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == F.lit(END_WORD), F.col("n"))), F.lit(0))).first()
-    common = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
+    common = {bytes(r["word"]): r["n"] for r in common_words(counts, COMMON_WORDS).collect()}
     whole = math.log10(n + 0.5 * (v + 1))
 
     classes = Classes(_subword_counts(training, path, size))

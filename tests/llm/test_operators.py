@@ -148,3 +148,10 @@ def test_licences_in_other_dress(spark):
     rows = [(1, "Copyright (c) 1999 Some One\n" + mit.upper().replace("\n", " \n")), (2, mit + " More words."), (3, None), (4, "")]
     got = dict(scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), known).select("doc_id", "licence").collect())
     assert got == {1: "MIT", 2: None, 3: None, 4: None}
+
+
+def test_common_words_fit_their_bound(spark):
+    counts = spark.createDataFrame([("a", 900), ("b", 500), ("c", 1), ("d", 1), ("e", 1)], "word string, n long")
+    found = {most: sorted(r["word"] for r in causal_lm.common_words(counts, most).collect()) for most in (0, 1, 2, 4, 5)}
+    assert found == {0: [], 1: ["a"], 2: ["a", "b"], 4: ["a", "b"], 5: ["a", "b", "c", "d", "e"]}
+    assert causal_lm.common_words(counts.limit(0), 5).collect() == []
