@@ -3,8 +3,9 @@ beside a unigram model of words.
 
 Predicting one of 50,000 subwords directly would cost far more than the
 attention itself.  So subwords are sorted into classes: each of the commonest
-is a class of its own, the rest share classes of about equal weight.
-Attention predicts the class; counts from all training texts give the subword
+is a class of its own, the rest share classes of about equal weight.  Counts
+of neighbouring subwords give a first guess of the next class; attention
+corrects it by what stands further back.  The same counts give the subword
 within its class.  Together they are a proper probability of the whole text.
 
 Texts are read in overlapping windows.  Each window predicts only the tokens
@@ -12,8 +13,9 @@ that no earlier window has predicted, so every token counts once, with at
 least :data:`WINDOW` - :data:`STRIDE` tokens before it once the text is that
 long.
 
-The attention is trained in numpy on about :data:`TRAINING_TEXTS` texts; all
-counts cover all training texts.
+The attention is trained in numpy on every token of all training texts.  They
+are dealt into :data:`ROUNDS`.  In each round every partition goes on from the
+same weights with its own texts, and the weights it reaches are averaged.
 
 Defined results for odd input: a null or empty text is just its end.  Without
 training texts all subwords and words are equally likely.  Repeated rows are
@@ -27,7 +29,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,19 @@ from staylake.llm.subwords import encoder, ranks_path
 
 WINDOW, STRIDE = 32, 24
 WIDTH, OWN_CLASSES, SHARED_CLASSES = 16, 120, 8
-TRAINING_TEXTS, STEPS, BATCH_WINDOWS = 2_000, 600, 96
+ROUNDS, BATCH_WINDOWS = 4, 96
 # Windows scored at once; few enough to stay in a processor's cache.
 SCORED_WINDOWS = 64
 # At most this many of the commonest words are held by every worker; all others
 # are looked up by a join.
 COMMON_WORDS = 150_000
+# At most this many of the commonest pairs of neighbouring subwords are held by
+# every worker; all others share what their first subword leaves to its classes.
+COMMON_PAIRS = 1_000_000
+# What each held pair gives up for pairs that were not seen or are not held.
+DISCOUNT = 0.75
+# How many sightings of a subword the overall class shares are worth beside it.
+PRIOR_SIGHTINGS = 5
 # Distinct words a task counts before it hands on partial counts.
 COUNTED_WORDS = 400_000
 # The end of a text, counted as a word; no word contains a blank.
@@ -50,7 +58,7 @@ END_WORD = b" "
 
 
 class Classes:
-    """Subword classes and log10 chances within them."""
+    """Subword classes, and chances of classes and of subwords within them."""
 
     def __init__(self, counts: np.ndarray):
         smooth = counts + 0.5
@@ -59,7 +67,36 @@ class Classes:
         self.of[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
         weight = np.cumsum(smooth[order[OWN_CLASSES:]])
         self.of[order[OWN_CLASSES:]] = OWN_CLASSES + np.minimum(SHARED_CLASSES - 1, weight * SHARED_CLASSES // weight[-1]).astype(int)
-        self.within = np.log10(smooth / np.bincount(self.of, smooth)[self.of])
+        totals = np.bincount(self.of, smooth, OWN_CLASSES + SHARED_CLASSES)
+        self.within = np.log10(smooth / np.maximum(totals, 0.5)[self.of])
+        self.shares = totals / totals.sum()
+        self.follow(np.zeros((len(counts), len(totals)), np.float32), np.zeros(0, np.int64), np.zeros(0))
+
+    def follow(self, after: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> None:
+        """Learn from neighbours: ``after`` counts the classes that follow each
+        subword, ``times`` the held ``pairs`` (first * vocabulary + second)."""
+        size, classes = after.shape
+        # Logarithms of the next class's chances, by the subword before it.
+        self.next = np.log((after + PRIOR_SIGHTINGS * self.shares + 1e-9) / (after.sum(axis=1, keepdims=True) + PRIOR_SIGHTINGS)).astype(np.float32)
+        order = np.argsort(pairs)
+        pairs, kept = pairs[order], times[order] - DISCOUNT
+        first, second = np.divmod(pairs, size)
+        cell = first * classes + self.of[second]
+        seen = after.ravel()
+        left = seen - np.bincount(cell, kept, size * classes)
+        # log10 shares that are left to pairs not held.
+        self.left = np.log10(np.where(seen > 0, left / np.maximum(seen, 1), 1)).astype(np.float32)
+        self.pairs = np.append(pairs, size * size)
+        self.pair_logs = np.log10((kept + left[cell] * 10 ** self.within[second]) / seen[cell])
+
+    def within_logs(self, before: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """log10 chances of subwords within their classes, by those before."""
+        logs = self.left[before * self.next.shape[1] + self.of[wanted]] + self.within[wanted]
+        pairs = before * len(self.of) + wanted
+        at = np.searchsorted(self.pairs, pairs)
+        held = np.flatnonzero(self.pairs[at] == pairs)
+        logs[held] = self.pair_logs[at[held]]
+        return logs
 
 
 def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
@@ -80,23 +117,24 @@ def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 class AttentionModel:
-    """One causal self-attention layer that predicts the next class."""
+    """One causal self-attention layer that corrects the guess of the next class.
+
+    All weights are rows of one table, so that models can be averaged row by
+    row.  An untrained model leaves the guess as it is."""
 
     def __init__(self, vocabulary: int, seed: int = 7):
         random = np.random.default_rng(seed)
-
-        def weights(*shape: int, scale: float) -> np.ndarray:
-            return (random.standard_normal(shape) * scale).astype(np.float32)
-
-        self.parts = {
-            "tokens": weights(vocabulary, WIDTH, scale=0.3),
-            "places": weights(WINDOW, WIDTH, scale=0.1),
-            "query": weights(WIDTH, WIDTH, scale=0.25),
-            "key": weights(WIDTH, WIDTH, scale=0.25),
-            "value": weights(WIDTH, WIDTH, scale=0.25),
-            "out": weights(WIDTH, OWN_CLASSES + SHARED_CLASSES, scale=0.1),
-            "bias": np.zeros(OWN_CLASSES + SHARED_CLASSES, np.float32),
+        shapes = {
+            "tokens": (vocabulary, 0.3),
+            "places": (WINDOW, 0.1),
+            "query": (WIDTH, 0.25),
+            "key": (WIDTH, 0.25),
+            "value": (WIDTH, 0.25),
+            "out": (OWN_CLASSES + SHARED_CLASSES, 0.0),
         }
+        self.table = np.concatenate([random.standard_normal((rows, WIDTH)) * scale for rows, scale in shapes.values()]).astype(np.float32)
+        ends = np.cumsum([rows for rows, _ in shapes.values()])
+        self.parts = dict(zip(shapes, np.split(self.table, ends[:-1])))
 
     def attend(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """What the layer knows after each token of the windows ``ids``: the
@@ -113,53 +151,64 @@ class AttentionModel:
         scores /= total
         return x, q, k, v, scores, x + scores @ v
 
-    def class_logs(self, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def class_logs(self, mixed: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Logits of the next class, and the logarithm of their total."""
-        logits = mixed @ self.parts["out"]
-        logits += self.parts["bias"]
+        logits = mixed @ self.parts["out"].T
+        logits += guess
         _, total, top = exponentials(logits)
         return logits, np.log(total) + top
 
-    def slopes(self, ids: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean loss over the ``real`` targets."""
+    def slopes(self, ids: np.ndarray, targets: np.ndarray, real: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the table that matter for ``ids``, and their gradients of
+        the mean loss over the ``real`` targets."""
         p = self.parts
         x, q, k, v, seen, mixed = self.attend(ids)
-        logits, total = self.class_logs(mixed)
-        error = np.exp(logits - total)
-        np.put_along_axis(error, targets[..., None], np.take_along_axis(error, targets[..., None], 2) - 1, 2)
-        error *= (real / max(1, real.sum()))[..., None]
-        flat = (-1, WIDTH)
-        d_mixed = error @ p["out"].T
-        d_seen, d_v = d_mixed @ v.transpose(0, 2, 1), seen.transpose(0, 2, 1) @ d_mixed
-        d_scores = seen * (d_seen - (d_seen * seen).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-        d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
-        d_x = d_mixed + d_q @ p["query"].T + d_k @ p["key"].T + d_v @ p["value"].T
-        tokens = np.zeros_like(p["tokens"])
-        np.add.at(tokens, ids.ravel(), d_x.reshape(flat))
-        rows = x.reshape(flat).T
-        return {
-            "tokens": tokens,
-            "places": np.pad(d_x.sum(axis=0), ((0, WINDOW - ids.shape[1]), (0, 0))),
-            "query": rows @ d_q.reshape(flat),
-            "key": rows @ d_k.reshape(flat),
-            "value": rows @ d_v.reshape(flat),
-            "out": mixed.reshape(flat).T @ error.reshape(-1, error.shape[2]),
-            "bias": error.sum(axis=(0, 1)),
-        }
 
-    def fit(self, windows: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
-        """Adam steps, one for each batch of ``windows``."""
-        mean = {n: np.zeros_like(w) for n, w in self.parts.items()}
-        spread = {n: np.zeros_like(w) for n, w in self.parts.items()}
+        def flat(a: np.ndarray) -> np.ndarray:
+            return a.reshape(-1, WIDTH)
+
+        logits = flat(mixed) @ p["out"].T
+        logits += guess
+        error, total, _ = exponentials(logits)
+        error /= total
+        error[np.arange(len(error)), targets.ravel()] -= 1
+        error *= (real / max(1, real.sum())).reshape(-1, 1)
+        d_mixed = (error @ p["out"]).reshape(x.shape)
+        d_scores, d_v = d_mixed @ v.transpose(0, 2, 1), seen.transpose(0, 2, 1) @ d_mixed
+        d_scores *= seen
+        d_scores -= seen * d_scores.sum(axis=2, keepdims=True)
+        d_scores *= np.float32(WIDTH**-0.5)
+        d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
+        d_x = flat(d_mixed) + flat(d_q) @ p["query"].T + flat(d_k) @ p["key"].T + flat(d_v) @ p["value"].T
+        # Add up the gradients of each subword.
+        order = np.argsort(ids, axis=None, kind="stable")
+        sorted_ids = ids.ravel()[order]
+        starts = np.flatnonzero(np.append(True, sorted_ids[1:] != sorted_ids[:-1]))
+        rows = flat(x).T
+        slopes = [
+            np.add.reduceat(d_x[order], starts, axis=0),
+            d_x.reshape(x.shape).sum(axis=0),
+            rows @ flat(d_q),
+            rows @ flat(d_k),
+            rows @ flat(d_v),
+            error.T @ flat(mixed),
+        ]
+        return np.append(sorted_ids[starts], np.arange(len(p["tokens"]), len(self.table))), np.concatenate(slopes)
+
+    def fit(self, windows: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Adam steps, one for each batch of ``windows``, on the rows that it
+        touches.  Returns how many steps touched each row."""
+        mean, spread, touched = np.zeros_like(self.table), np.zeros_like(self.table), np.zeros(len(self.table))
         for step, batch in enumerate(windows, 1):
-            for name, slope in self.slopes(*batch).items():
-                mean[name] += 0.1 * (slope - mean[name])
-                spread[name] += 0.01 * (slope**2 - spread[name])
-                move = mean[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)
-                self.parts[name] -= (0.01 * move).astype(np.float32)
+            rows, slope = self.slopes(*batch)
+            touched[rows] += 1
+            mean[rows] = m = 0.9 * mean[rows] + 0.1 * slope
+            spread[rows] = s = 0.99 * spread[rows] + 0.01 * slope**2
+            self.table[rows] -= (0.01 / (1 - 0.9**step)) * m / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
+        return touched
 
 
-def cut_windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def cut_windows(texts: list[np.ndarray], start: int, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Inputs, targets, which targets to count, and each window's text.
 
     ``start`` stands before the first token of every text.  Every token of a
@@ -167,12 +216,12 @@ def cut_windows(texts: list[np.ndarray], start: int) -> tuple[np.ndarray, np.nda
     inputs, targets, fresh, owners = [], [], [], []
     for number, ids in enumerate(texts):
         line = np.concatenate([[start], ids])
-        steps = max(0, -(-(len(ids) - WINDOW) // STRIDE)) + 1
-        padded = np.zeros((steps - 1) * STRIDE + WINDOW + 1, np.int64)
+        steps = max(0, -(-(len(ids) - WINDOW) // stride)) + 1
+        padded = np.zeros((steps - 1) * stride + WINDOW + 1, np.int64)
         padded[: len(line)] = line
-        at = np.arange(steps)[:, None] * STRIDE + np.arange(WINDOW)
+        at = np.arange(steps)[:, None] * stride + np.arange(WINDOW)
         counted = at < len(ids)
-        counted[1:, : WINDOW - STRIDE] = False
+        counted[1:, : WINDOW - stride] = False
         inputs.append(padded[at])
         targets.append(padded[at + 1])
         fresh.append(counted)
@@ -186,10 +235,10 @@ def score_texts(texts: list[np.ndarray], model: AttentionModel, classes: Classes
     total = np.zeros(len(texts))
     for i in range(0, len(inputs), SCORED_WINDOWS):
         counted = fresh[i : i + SCORED_WINDOWS]
-        wanted = targets[i : i + SCORED_WINDOWS][counted]
+        before, wanted = inputs[i : i + SCORED_WINDOWS][counted], targets[i : i + SCORED_WINDOWS][counted]
         mixed = model.attend(inputs[i : i + SCORED_WINDOWS])[-1].reshape(-1, WIDTH)
-        logits, whole = model.class_logs(mixed.take(np.flatnonzero(counted), axis=0))
-        logs = (logits[np.arange(len(wanted)), classes.of[wanted]] - whole[:, 0]) / math.log(10) + classes.within[wanted]
+        logits, whole = model.class_logs(mixed.take(np.flatnonzero(counted), axis=0), classes.next.take(before, axis=0))
+        logs = (logits[np.arange(len(wanted)), classes.of[wanted]] - whole[:, 0]) / math.log(10) + classes.within_logs(before, wanted)
         total += np.bincount(np.repeat(owners[i : i + SCORED_WINDOWS], counted.sum(axis=1)), logs, minlength=len(texts))
     return total
 
@@ -198,39 +247,88 @@ def text_ids(subwords, text: str | None, end: int) -> np.ndarray:
     return np.append(np.frombuffer(subwords.encode(text), "<u4").astype(np.int64), end)
 
 
-def _subword_counts(training: DataFrame, vocabulary: str, size: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, total = encoder(vocabulary), np.zeros(size, np.int64)
+def _training_ids(training: DataFrame, vocabulary: str, size: int) -> DataFrame:
+    """``ids`` of every text, and the ``turn`` in which it is trained on."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = encoder(vocabulary)
         for batch in batches:
-            ids = [text_ids(subwords, text, size - 1) for text in batch.column(0).to_pylist()]
-            total += np.bincount(np.concatenate(ids), minlength=size)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
+            ids = [text_ids(subwords, text, size - 1).astype(np.min_scalar_type(size)).tobytes() for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
 
-    counts = np.zeros(size)
+    ids = training.select("text").mapInArrow(encode, "ids binary")
+    return stored(ids.withColumn("turn", F.monotonically_increasing_id() % ROUNDS), "subwords")
+
+
+def _read_ids(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
+    return [np.frombuffer(ids, np.min_scalar_type(size)).astype(np.int64) for ids in batch.column(0).to_pylist()]
+
+
+def _learn_classes(training: DataFrame, size: int) -> Classes:
+    """Classes from the counts of all neighbouring subwords."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = _read_ids(batch, size)
+            if texts:
+                # Every text ends with the token that stands before the next.
+                ids = np.concatenate([[size - 1], *texts])
+                pairs, times = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["pair", "n"])
+
+    pairs = stored(training.select("ids").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "subword-pairs")
     # One row per subword of a fixed vocabulary.
-    for row in training.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        counts[row["id"]] = row["n"]
-    return counts
-
-
-def _train_attention(training: DataFrame, texts: int, vocabulary: str, classes: Classes, size: int) -> AttentionModel:
-    place = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000))
-    sample = training.where(place < int(1_000_000 * min(1, TRAINING_TEXTS / max(1, texts)))).select("text")
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords, model = encoder(vocabulary), AttentionModel(size)
-        found = sorted(text for batch in batches for text in batch["text"] if text)
-        if found:
-            inputs, targets, fresh, _ = cut_windows([text_ids(subwords, text, size - 1) for text in found], size - 1)
-            random = np.random.default_rng(11)
-            picks = (random.integers(0, len(inputs), BATCH_WINDOWS) for _ in range(STEPS))
-            model.fit((inputs[i], classes.of[targets[i]], fresh[i].astype(np.float32)) for i in picks)
-        yield pd.DataFrame({"name": list(model.parts), "weights": [w.tobytes() for w in model.parts.values()]})
-
-    model = AttentionModel(size)
-    for row in sample.repartition(1).mapInPandas(fit, "name string, weights binary").collect():
-        model.parts[row["name"]] = np.frombuffer(row["weights"], np.float32).reshape(model.parts[row["name"]].shape)
+    single = pairs.groupBy((F.col("pair") % size).alias("id")).agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size)
+    counts[single["id"].to_numpy()] = single["n"].to_numpy()
+    classes = Classes(counts)
+    of, width = classes.of, len(classes.shares)
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = np.divmod(batch.column(0).to_numpy(), size)
+            yield pa.RecordBatch.from_arrays([pa.array(first * width + of[second]), batch.column(1)], names=["cell", "n"])
+
+    # At most one row per subword and class.
+    cells = pairs.select("pair", "n").mapInArrow(classify, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    after = np.zeros(size * width)
+    after[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    held = common_words(pairs, COMMON_PAIRS).toArrow()
+    classes.follow(after.reshape(size, width), held["pair"].to_numpy(), held["n"].to_numpy())
+    return classes
+
+
+def _train_attention(training: DataFrame, classes: Classes, size: int) -> AttentionModel:
+    """Train on all texts, each in its turn, averaging over partitions."""
+    spark, model = training.sparkSession, AttentionModel(size)
+    guesses = spark.sparkContext.broadcast((classes.of, classes.next))
+    columns = [f"w{i}" for i in range(WIDTH)]
+    for turn in range(ROUNDS):
+        start = spark.sparkContext.broadcast(model.table)
+
+        def fit(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
+            (of, after), own, random = guesses.value, AttentionModel(size), np.random.default_rng(11)
+            own.table[:] = start.value
+
+            def windows() -> Iterator[tuple[np.ndarray, ...]]:
+                for batch in batches:
+                    texts = _read_ids(batch, size)
+                    if not texts:
+                        continue
+                    inputs, targets, fresh, _ = cut_windows(texts, size - 1, WINDOW)
+                    for i in np.array_split(random.permutation(len(inputs)), -(-len(inputs) // BATCH_WINDOWS)):
+                        yield inputs[i], of[targets[i]], fresh[i].astype(np.float32), after.take(inputs[i].ravel(), axis=0)
+
+            touched = own.fit(windows())
+            rows = np.flatnonzero(touched)
+            sums = own.table[rows] * touched[rows, None]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(touched[rows]), *map(pa.array, sums.T.copy())], names=["row", "touched", *columns])
+
+        schema = ", ".join(["row long, touched double", *(f"{c} double" for c in columns)])
+        learnt = training.where(F.col("turn") == turn).select("ids").mapInArrow(fit, schema)
+        # A row counts by how often a partition has trained it.
+        means = learnt.groupBy("row").agg(*((F.sum(c) / F.sum("touched")).alias(c) for c in columns)).toArrow()
+        model.table[means["row"].to_numpy()] = np.stack([means[c].to_numpy() for c in columns], axis=1)
     return model
 
 
@@ -260,7 +358,7 @@ def word_counts(training: DataFrame) -> DataFrame:
 
 
 def common_words(counts: DataFrame, most: int) -> DataFrame:
-    """The commonest words of ``counts``, ``most`` at the most.
+    """The commonest words (or pairs) of ``counts``, ``most`` at the most.
 
     Sorting for them would send as many words from every partition to one
     place.  So words are put into levels by count, a few hundred at any size,
@@ -289,12 +387,13 @@ def language_scores(documents: DataFrame, held_out: Column, vocabulary: str | No
     training = texts.where(~F.col("held_out"))
 
     counts = stored(word_counts(training), "word-counts")
-    n, v, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == F.lit(END_WORD), F.col("n"))), F.lit(0))).first()
+    n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = {bytes(r["word"]): r["n"] for r in common_words(counts, COMMON_WORDS).collect()}
     whole = math.log10(n + 0.5 * (v + 1))
 
-    classes = Classes(_subword_counts(training, path, size))
-    model = _train_attention(training, ends, path, classes, size)
+    ids = _training_ids(training, path, size)
+    classes = _learn_classes(ids, size)
+    model = _train_attention(ids, classes, size)
     shared = spark.sparkContext.broadcast((common, classes, model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -129,6 +129,13 @@ def test_attention_windows_count_every_token_once_and_sum_to_one():
     assert one_token == pytest.approx(1, abs=1e-3)
 
 
+def test_attention_predicts_held_out_texts_better_than_word_counts(spark, sf001):
+    # The word counts pay one fixed price for any unknown word, however long,
+    # which favours them on tables of only 1,000 texts.
+    total = jobs.language_model_scores(spark, sf001.replace("sf0.01", "sf0.1")).where("held_out").selectExpr("sum(score) AS score", "sum(base_score) AS base").first()
+    assert total.score > total.base
+
+
 def test_exponentials_of_any_size():
     for shift in (0, 500, -500):
         powers, total, top = causal_lm.exponentials(np.array([[0, 1, 2], [1, 1, 1]], np.float32) + np.float32(shift))
