@@ -1,11 +1,11 @@
 """Licence scan: recognise texts that are, as a whole, a known licence.
 
 A text is brought to a canonical form and its digest looked up among those of
-known licences by a join.  Case, punctuation, line breaks, copyright lines and
-equivalent spellings make no difference; any other word does.
+known licences by a join.  Case, punctuation, line breaks, copyright statements
+and equivalent spellings make no difference; any other word does.
 
 Defined results for odd input: null and empty texts, and texts of copyright
-lines alone, match nothing.  Known licences with equal canonical forms are
+statements alone, match nothing.  Known licences with equal canonical forms are
 reported under the first of their names.  Repeated rows are matched one by one.
 """
 
@@ -31,12 +31,20 @@ SPELLINGS = (
     ("copyright owner", "copyright holder"),
     ("https", "http"),
 )
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?=[^\n]*(?:\d{4}|\(c\)|©|<|\[))|\(c\)|©|all rights reserved)[^\n]*$"
+# First words of licences that may follow a copyright statement in its paragraph.
+OPENINGS = r"(?:everyone is permitted to copy|permission is hereby granted|redistribution and use in source)"
+# A statement with its address lines ends before such words, or else with its line.
+# An unfilled one can stand anywhere.
+COPYRIGHT_STATEMENT = (
+    r"(?m)copyright\s+\(c\)\s+<year>\s+<name of author>|^[^\p{L}\p{N}\n]*(?:all rights reserved\b|"
+    r"(?:copyright\b(?=[^\n]{0,80}(?:\d{4}|\(c\)|©|<|\[))|\(c\)(?=[^\n]{0,80}\d{4})|©)"
+    rf"(?:(?:[^\n]*\n(?=[^\n]*\S)){{0,5}}?[^\n]*?(?={OPENINGS})|[^\n]*$))"
+)
 
 
 def canonical(text: Column) -> Column:
     """The canonical form of ``text``; empty if nothing is left."""
-    bare = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    bare = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, " ")
     # Two blanks between words, so that neighbours can both be respelt.
     words = F.concat(F.lit(" "), F.regexp_replace(bare, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
 

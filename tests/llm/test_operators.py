@@ -157,6 +157,13 @@ def test_licences_in_other_dress(spark):
     assert got == {1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_licences_with_joined_paragraphs(spark):
+    known = bundled_licences(spark)
+    rows = [(r.licence, "\n\n".join(" ".join(p.split()) for p in re.split(r"\n\s*\n", r.text))) for r in known.collect()]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
+    assert {r.doc_id: r.licence for r in got} == {name: name for name, _ in rows}
+
+
 def test_common_words_fit_their_bound(spark):
     counts = spark.createDataFrame([("a", 900), ("b", 500), ("c", 1), ("d", 1), ("e", 1)], "word string, n long")
     found = {most: sorted(r["word"] for r in causal_lm.common_words(counts, most).collect()) for most in (0, 1, 2, 4, 5)}
