@@ -212,12 +212,17 @@ def written(spans: list[Span]) -> str:
     return ",".join([f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans])
 
 
-def train(documents: DataFrame) -> SkipChainField:
-    """Fit the field on an even sample of at most about
-    :data:`TRAINING_TEXTS` texts that hold a digit or an at-sign."""
-    useful = documents.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("place"))
+def training_sample(documents: DataFrame) -> DataFrame:
+    """An even sample of at most about :data:`TRAINING_TEXTS` texts that hold a
+    digit or an at-sign.  Copies of a text are drawn one by one."""
+    useful = documents.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text", "doc_id").alias("place"))
     share = min(1.0, TRAINING_TEXTS / max(1, documents.count()))
-    sample = useful.where(F.pmod("place", F.lit(1_000_000)) < int(share * 1_000_000))
+    return useful.where(F.pmod("place", F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def train(documents: DataFrame) -> SkipChainField:
+    """Fit the field on the :func:`training_sample`."""
+    sample = training_sample(documents)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         graph, field = Graph(), SkipChainField()

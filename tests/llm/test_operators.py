@@ -109,6 +109,12 @@ def test_vectors_equal_brute_force(spark):
     assert all(got[i] <= expected[i] for i in range(len(unit)))
 
 
+def test_copies_are_drawn_one_by_one_for_training(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "TRAINING_TEXTS", 400)
+    copies = spark.range(4_000).selectExpr("id AS doc_id", "'call 12' AS text")
+    assert 200 < personal_data.training_sample(copies).count() < 600
+
+
 def test_patterns_equal_plain_searches():
     # Made-up contact data.
     text = "a@b.c x..y@mail-1.example.com, @no u@v 1.2.3.4 999.1.1.1 10.20.30.40.50 card 4111 1111 1111 1111 or 12-34 or +1 (017) 555-7713 +123"
