@@ -148,8 +148,10 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
     rows = rows.withColumn("digest", F.when(F.col("label").isNotNull() & usable("embedding"), F.sha2(F.to_json(F.struct("embedding")), 256)))
     rows = stored(rows, "vectors")
     able = rows.where(F.col("digest").isNotNull() & F.col("vec_id").isNotNull())
-    classes = stored(able.groupBy("label", "digest").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies")), "vector-classes")
-    first = able.withColumnRenamed("vec_id", "vec").join(classes.select("vec", "digest"), ["vec", "digest"], "left_semi")
+    classes = able.groupBy("label", "digest").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # Classes get numbers of their own, as two may have the same smallest id.
+    classes = stored(classes.withColumn("vec", F.monotonically_increasing_id()), "vector-classes")
+    first = able.withColumnRenamed("vec_id", "first_id").join(classes.drop("copies"), ["first_id", "label", "digest"])
     first = stored(first.select("vec", "label", "embedding").dropDuplicates(["vec"]), "vector-leaders")
 
     members = stored(filters(first), "filters")
@@ -166,10 +168,13 @@ def near_duplicate_vectors(embeddings: DataFrame) -> DataFrame:
             F.col("label").alias("class_label"),
             F.col("digest").alias("class_digest"),
             (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("links"),
-            F.coalesce("component", "vec").alias("component"),
+            F.coalesce("component", "vec").alias("joined_class"),
+            "first_id",
         )
     )
     joined = stored(joined, "vector-components")
+    smallest = joined.groupBy("joined_class").agg(F.min("first_id").alias("component"))
+    joined = joined.drop("first_id").join(smallest, "joined_class")
     found = rows.join(joined, (F.col("digest") == F.col("class_digest")) & (F.col("label") == F.col("class_label")), "left")
     component = F.coalesce("component", "vec_id")
     return found.select(

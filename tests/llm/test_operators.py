@@ -109,6 +109,15 @@ def test_vectors_equal_brute_force(spark):
     assert all(got[i] <= expected[i] for i in range(len(unit)))
 
 
+def test_a_repeated_id_with_another_vector_links_too(spark):
+    prepare(spark)
+    a, b = np.random.default_rng(3).standard_normal((2, 64))
+    rows = [(1, a.tolist(), 0), (1, b.tolist(), 0), (2, (a + 0.01).tolist(), 0), (3, (b + 0.01).tolist(), 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = embedding_dedup.near_duplicate_vectors(table).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)]
+
+
 def test_copies_are_drawn_one_by_one_for_training(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "TRAINING_TEXTS", 400)
     copies = spark.range(4_000).selectExpr("id AS doc_id", "'call 12' AS text")
