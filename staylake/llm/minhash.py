@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -193,6 +194,11 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFra
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     document it is connected with, itself included) and ``kept`` (whether it
     is that document)."""
+    return _grouped(documents, width).drop("digest")
+
+
+def _grouped(documents: DataFrame, width: int) -> DataFrame:
+    """:func:`near_duplicates` with the ``digest`` of each row's shingles."""
     every = stored(sketches(documents, width), "sketches")
     named = every.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes = stored(named.groupBy("digest").agg(F.min("doc_id").alias("first_doc")), "copies")
@@ -219,12 +225,33 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFra
     found = every.join(of_class, (F.col("digest") == F.col("class_digest")) & (F.col("n_shingles") > 0), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
+        "digest",
     )
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """``documents``, all columns, with one document of each group of near
-    duplicates: the one with the smallest id."""
-    extra = near_duplicates(documents, width).where(~F.col("kept")).select(F.col("doc_id").alias("extra_doc"))
-    return documents.join(extra, F.col("doc_id") == F.col("extra_doc"), "left_anti")
+    duplicates: the one with the smallest id.  Of rows that share an id (or
+    have none) and their shingles, one stays."""
+    found = stored(_grouped(documents, width).select("doc_id", "digest", "kept"), "near-duplicates")
+    extra = found.where(~F.col("kept")).select(F.col("doc_id").alias("extra_doc"))
+    single = documents.join(extra, F.col("doc_id") == F.col("extra_doc"), "left_anti")
+    several = found.groupBy(F.col("doc_id").alias("several_doc")).count().where("count > 1").select("several_doc")
+    several = stored(several, "repeated-ids")
+    if several.isEmpty():
+        return single
+
+    @F.pandas_udf("binary")
+    def digest(texts: pd.Series) -> pd.Series:
+        return pd.Series([xxhash.xxh3_128_digest(shingles(text, width).tobytes()) for text in texts], dtype=object)
+
+    # Rows under a repeated id can differ in text, so each is judged by its own.
+    repeated = F.col("doc_id").eqNullSafe(F.col("several_doc"))
+    rows = documents.join(several, repeated, "left_semi").withColumn("_digest", digest("text")).dropDuplicates(["doc_id", "_digest"])
+    good = found.where("kept").select(F.col("doc_id").alias("good_doc"), F.col("digest").alias("good_digest"))
+    rows = rows.join(good, F.col("doc_id").eqNullSafe(F.col("good_doc")) & (F.col("_digest") == F.col("good_digest")), "left_semi")
+    return single.join(several, repeated, "left_anti").unionByName(rows.drop("_digest"))

@@ -53,6 +53,14 @@ def test_reports_have_one_row_per_document(documents, operator):
     assert operator(documents).count() == documents.count()
 
 
+def test_repeated_rows_stay_once(spark):
+    prepare(spark)
+    other = "A different text stands under the same id and has nothing in common with its namesake."
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (2, other), (None, other + " More."), (None, other + " More."), (3, "Alone.")]
+    left = minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, other + " More."), (1, PROSE), (2, other), (3, "Alone.")]
+
+
 def test_packing_is_gapless_and_keeps_all_tokens(spark, sf001):
     rows = jobs.packed_sequences(spark, sf001).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
