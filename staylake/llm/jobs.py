@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm import (
+    balanced_packing,
     causal_lm,
     decontaminate,
     embedding_dedup,
@@ -40,6 +41,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def cost_balanced_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's pieces with their places in short sequences that cost
+    about the same to train on."""
+    return balanced_packing.pack_balanced(read_table(spark, root, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs."""
     return minhash.near_duplicates(read_table(spark, root, "documents"), width=2)
