@@ -65,7 +65,7 @@ def test_odd_rows(spark):
 
 
 def test_costs_are_closer_than_in_a_plain_deal():
-    lengths = np.random.default_rng(1).integers(1, 1000, 5_000).tolist()
+    lengths = np.random.default_rng(1).integers(1, 400, 5_000).tolist()
     rooms = packing.capacities(sum(lengths), 1024)
     costs = np.zeros(len(rooms))
     for _, _, length, sequence, _ in packing.deal(lengths, rooms):
@@ -77,5 +77,5 @@ def test_costs_are_closer_than_in_a_plain_deal():
             plain[at // 1024] += packing.document_cost(taken)
             at, length = at + taken, length - taken
     full = sum(lengths) // 1024
-    assert costs[:full].std() < plain[:full].std() / 2
+    assert costs[:full].std() < plain[:full].std() / 4
     assert costs[:full].max() <= plain[:full].max()
