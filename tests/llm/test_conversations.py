@@ -5,6 +5,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from staylake.llm import conversations as repair
 from staylake.llm.storage import prepare
 
@@ -89,8 +91,16 @@ def test_small_chats(spark):
     assert repair.repair_digests(turns.limit(0)).collect() == []
 
 
-def test_a_conversation_split_over_tasks(spark):
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps small shuffles from ending up in one task."""
+    prepare(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
     prepare(spark)
+
+
+def test_a_conversation_split_over_tasks(spark, many_tasks):
     turns = spark.range(4_001).selectExpr("7L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "concat('Turn ', id, '.') AS text")
     assert repair.row_letters(turns).count() > 1
     (row,) = repair.repair_digests(turns).collect()
