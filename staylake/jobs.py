@@ -10,6 +10,7 @@ caller collects or writes.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 
@@ -20,11 +21,13 @@ from staylake.plans.build import bronze_copy as _bronze_copy
 from staylake.plans.build import model_build_run as _model_build_run
 from staylake.plans.dashboard import StoredLayers
 from staylake.plans.dashboard import dashboard_refresh as _dashboard_refresh
+from staylake.plans.incremental import DEFAULT_CUTOFF, later
 from staylake.plans.incremental import bookings_latest_state as _bookings_latest_state
 from staylake.plans.incremental import monthly_performance_incremental as _monthly_performance_incremental
 from staylake.plans.layers import Layers
+from staylake.plans.refresh import warehouse_refresh as _warehouse_refresh
 from staylake.session import configure
-from staylake.sources.raw import read_raw
+from staylake.sources.raw import RawTables, read_raw
 from staylake.sources.tables import Warehouse
 
 
@@ -100,6 +103,14 @@ def monthly_performance_incremental(spark: SparkSession, root: str) -> DataFrame
     return _monthly_performance_incremental(warehouse(spark, root), read_raw(spark, root).bookings)
 
 
+def warehouse_refresh(spark: SparkSession, root: str, since: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Apply the landing rows written from ``since`` on (or at an unknown time)
+    to the ten tables that ``model_build_run`` has stored."""
+    raw = layers(spark, root).raw
+    arrived = RawTables(*(later(table, since) for table in (raw.hosts, raw.listings, raw.bookings)))
+    return _warehouse_refresh(warehouse(spark, root), arrived, f"from-{since:%Y%m%d-%H%M%S}")
+
+
 def dim_listings_history(spark: SparkSession, root: str) -> DataFrame:
     built = history.dim_listings_history(layers(spark, root).raw.listings)
     return warehouse(spark, root).replace(built, "gold", "dim_listings_history")
