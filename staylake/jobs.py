@@ -16,12 +16,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.plans import audits, history, quality, quarantine, reports, trends
+from staylake.plans import audits, history, quality, quarantine, reports, stays, trends
 from staylake.plans.build import bronze_copy as _bronze_copy
 from staylake.plans.build import model_build_run as _model_build_run
 from staylake.plans.dashboard import StoredLayers
 from staylake.plans.dashboard import dashboard_refresh as _dashboard_refresh
-from staylake.plans.incremental import DEFAULT_CUTOFF, later
+from staylake.plans.incremental import DEFAULT_CUTOFF, later, latest_records, staged_booking_records
 from staylake.plans.incremental import bookings_latest_state as _bookings_latest_state
 from staylake.plans.incremental import monthly_performance_incremental as _monthly_performance_incremental
 from staylake.plans.layers import Layers
@@ -136,27 +136,27 @@ def marketplace_kpis(spark: SparkSession, root: str, stored: bool = False) -> Da
 
 def revenue_by_room_type(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     m = gold_tables(spark, root, stored)
-    return reports.revenue_by_room_type(m.fct_bookings, m.listing_attributes)
+    return reports.revenue_by_room_type(m.fct_bookings, m.dim_listings)
 
 
 def top_cities(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     m = gold_tables(spark, root, stored)
-    return trends.top_cities(m.monthly_sums, m.listing_attributes)
+    return trends.top_cities(m.monthly_sums, m.dim_listings)
 
 
 def monthly_city_trends(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     m = gold_tables(spark, root, stored)
-    return trends.monthly_city_trends(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.monthly_city_trends(m.fct_monthly_listing_performance, m.dim_listings)
 
 
 def room_type_revenue_share(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     m = gold_tables(spark, root, stored)
-    return reports.room_type_revenue_share(m.fct_bookings, m.listing_attributes)
+    return reports.room_type_revenue_share(m.fct_bookings, m.dim_listings)
 
 
 def quality_report(spark: SparkSession, root: str, stored: bool = False) -> DataFrame:
     m = gold_tables(spark, root, stored)
-    return quality.quality_report(m.listing_attributes, m.fct_bookings, m.fct_monthly_listing_performance)
+    return quality.quality_report(m.dim_listings, m.fct_bookings, m.fct_monthly_listing_performance)
 
 
 # -- changes over time -------------------------------------------------------
@@ -180,7 +180,7 @@ def listing_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def room_type_revenue_shares(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.room_type_revenue_shares(m.fct_bookings, m.listing_attributes)
+    return reports.room_type_revenue_shares(m.fct_bookings, m.dim_listings)
 
 
 def monthly_marketplace_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -198,17 +198,17 @@ def host_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def price_tier_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.price_tier_revenue(m.fct_bookings, m.listing_attributes)
+    return reports.price_tier_revenue(m.fct_bookings, m.dim_listings)
 
 
 def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.stay_length_distribution(m.fct_bookings, m.listing_attributes)
+    return reports.stay_length_distribution(m.fct_bookings, m.dim_listings)
 
 
 def cancellation_rate_room_type(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return reports.cancellation_rate_room_type(m.fct_bookings, m.listing_attributes)
+    return reports.cancellation_rate_room_type(m.fct_bookings, m.dim_listings)
 
 
 def host_tenure_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -220,37 +220,46 @@ def revenue_by_status_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_status_month(layers(spark, root).fct_bookings)
 
 
+def active_listings_rolling_year(spark: SparkSession, root: str) -> DataFrame:
+    return reports.active_listings_rolling_year(layers(spark, root).fct_bookings)
+
+
+def double_booked_stays(spark: SparkSession, root: str) -> DataFrame:
+    records = staged_booking_records(layers(spark, root).raw.bookings)
+    return stays.double_booked_stays(latest_records(records))
+
+
 # -- reports on the monthly snapshot -----------------------------------------
 
 
 def monthly_city_trends_all(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.monthly_city_trends_all(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.monthly_city_trends_all(m.fct_monthly_listing_performance, m.dim_listings)
 
 
 def city_cancellation_demand_corr(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_cancellation_demand_corr(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.city_cancellation_demand_corr(m.fct_monthly_listing_performance, m.dim_listings)
 
 
 def country_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.country_revenue(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.country_revenue(m.fct_monthly_listing_performance, m.dim_listings)
 
 
 def city_country_revenue(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_country_revenue(m.monthly_sums, m.listing_attributes)
+    return trends.city_country_revenue(m.monthly_sums, m.dim_listings)
 
 
 def top_listings(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_listings(m.monthly_sums, m.listing_attributes)
+    return trends.top_listings(m.monthly_sums, m.dim_listings)
 
 
 def top_listings_per_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.top_listings_per_city_month(m.monthly_sums, m.listing_attributes)
+    return trends.top_listings_per_city_month(m.monthly_sums, m.dim_listings)
 
 
 def listing_lifetime_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -259,22 +268,22 @@ def listing_lifetime_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.cancellation_rate_city_month(m.fct_monthly_listing_performance, m.listing_attributes)
+    return trends.cancellation_rate_city_month(m.fct_monthly_listing_performance, m.dim_listings)
 
 
 def listing_share_of_city(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.listing_share_of_city(m.monthly_sums, m.listing_attributes)
+    return trends.listing_share_of_city(m.monthly_sums, m.dim_listings)
 
 
 def city_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_revenue_yoy(m.monthly_sums, m.listing_attributes)
+    return trends.city_revenue_yoy(m.monthly_sums, m.dim_listings)
 
 
 def city_revenue_rolling_3m(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.city_revenue_rolling_3m(m.monthly_sums, m.listing_attributes)
+    return trends.city_revenue_rolling_3m(m.monthly_sums, m.dim_listings)
 
 
 def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -284,7 +293,7 @@ def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_month_vacancy(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.listing_month_vacancy(m.listing_attributes, m.stg_bookings)
+    return trends.listing_month_vacancy(m.dim_listings, m.stg_bookings)
 
 
 # -- key checks --------------------------------------------------------------
@@ -300,12 +309,12 @@ def null_booking_id_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_bookings(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return quality.orphan_bookings(m.fct_bookings, m.listing_attributes)
+    return quality.orphan_bookings(m.fct_bookings, m.dim_listings)
 
 
 def orphan_monthly_rows(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return quality.orphan_monthly_rows(m.fct_monthly_listing_performance, m.listing_attributes)
+    return quality.orphan_monthly_rows(m.fct_monthly_listing_performance, m.dim_listings)
 
 
 # -- audits ------------------------------------------------------------------
@@ -370,7 +379,11 @@ def listings_per_host(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_rate_percentiles_room_type(spark: SparkSession, root: str) -> DataFrame:
-    return audits.nightly_rate_percentiles_room_type(layers(spark, root).listing_attributes)
+    return audits.nightly_rate_percentiles_room_type(layers(spark, root).dim_listings)
+
+
+def frequent_listings_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return audits.frequent_listings_estimate(layers(spark, root).fct_bookings)
 
 
 def approx_distinct_bookings_month(spark: SparkSession, root: str) -> DataFrame:
@@ -382,12 +395,12 @@ def approx_active_listings_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_nightly_rate_quantiles_city(spark: SparkSession, root: str) -> DataFrame:
-    return audits.approx_nightly_rate_quantiles_city(layers(spark, root).listing_attributes)
+    return audits.approx_nightly_rate_quantiles_city(layers(spark, root).dim_listings)
 
 
 def occupancy_rate_city_month(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
-    return trends.occupancy_rate_city_month(m.listing_attributes, m.stg_bookings)
+    return trends.occupancy_rate_city_month(m.dim_listings, m.stg_bookings)
 
 
 def late_record_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Joins of facts to dimensions.
 
-All joins are single-key equi-joins.  Dimensions are never broadcast by
-hint: they grow with the data (listings and hosts scale with the
-marketplace), so adaptive execution broadcasts one only after measuring it
-below ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise keeps
-the sort-merge join.  Callers aggregate facts to the join key first wherever
-the measures allow, so a hot key reaches the join as one row.
-
-Where booking rows must meet the dimension one by one (distinct counts per
-dimension attribute), :func:`lookup` salts hot keys explicitly.  Adaptive
-skew splitting cannot be relied on there: a dimension built by a
-deduplicating aggregate is already hash-partitioned by its key, so the join
-has no shuffle stage on that side to split against.
+Dimensions are never broadcast by hint: they grow with the data (listings and
+hosts scale with the marketplace), so Spark broadcasts one only if its size is
+known to be small.  Callers aggregate facts to the join key first wherever the
+measures allow, so a hot key reaches the join as one row.
+
+Where fact rows must meet the dimension one by one, adaptive execution splits the
+partition of a hot key, for which both sides must be shuffled for the join.  A
+dimension built by deduplication is already partitioned by its key and would not
+be.  So the joins here also compare a hash of the key: a partitioning by the key
+alone does not serve such a join, and Spark shuffles both sides whatever their
+origin.
 """
 
 from __future__ import annotations
@@ -22,86 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# A key with at least this many fact rows is spread over several join
-# partitions, one per this many rows (about 100 MB of booking rows).
-HOT_KEY_ROWS = 1_000_000
+def _join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on ``key`` in a way that lets Spark split hot keys."""
+    digest = F.hash(key)
+    return left.withColumn("_digest", digest).join(right.withColumn("_digest", digest), on=[key, "_digest"], how=how).drop("_digest")
 
 
-def lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    attrs: Sequence[str],
-    hot_rows: int | None = None,
-) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
     """Left join: every ``fact`` row keeps its place and gains ``attrs`` of
     the ``dim`` row with an equal ``key``; rows without a match (and NULL
     keys, which never match) get NULL attributes.  ``dim`` must hold at most
-    one row per non-NULL key.
-
-    With ``hot_rows``, keys holding at least that many fact rows are salted:
-    their fact rows are spread by a hash of the row over
-    ``ceil(rows / hot_rows)`` buckets, and only their dimension rows are
-    replicated once per bucket, so no join task receives more than about
-    ``hot_rows`` rows of one key.  The table of hot keys has at most
-    ``fact rows / hot_rows`` entries, which bounds its broadcast; finding it
-    costs one counting aggregate over the fact's key column."""
-    if hot_rows is None:
-        return fact.join(dim.select(key, *attrs), on=key, how="left")
-    if hot_rows < 1:
-        raise ValueError("hot_rows must be at least 1")
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(
-        counts.where(F.col("_n") >= F.lit(hot_rows)).select(
-            key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets")
-        )
-    )
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
-    salted_fact = fact.join(hot, on=key, how="left").withColumn(
-        "_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(spread, F.col("_buckets"))).otherwise(F.lit(0))
-    )
-    salted_dim = (
-        dim.select(key, *attrs)
-        .join(hot, on=key, how="left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(
-                    F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - F.lit(1))
-                ).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_buckets")
-    )
-    joined = salted_fact.drop("_buckets").join(salted_dim, on=[key, "_salt"], how="left")
-    return joined.select(key, *[c for c in fact.columns if c != key], *attrs)
+    one row per non-NULL key."""
+    return _join(fact, dim.select(key, *attrs), key, "left")
 
 
-def denormalize(
-    child: DataFrame, parent: DataFrame, key: str, attrs: Sequence[str], hot_rows: int | None = None
-) -> DataFrame:
+def denormalize(child: DataFrame, parent: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
     """Left join that takes ``key`` itself from the parent side, so a child
-    whose parent is missing loses its key together with the attributes.
-    ``hot_rows`` salts parents with many children, as in :func:`lookup`."""
+    whose parent is missing loses its key together with the attributes."""
     p = parent.select(key, F.col(key).alias("_parent_key"), *attrs)
-    joined = lookup(child, p, key, ["_parent_key", *attrs], hot_rows=hot_rows)
+    joined = lookup(child, p, key, ["_parent_key", *attrs])
     cols = [c for c in child.columns if c != key]
     return joined.select(*cols, F.col("_parent_key").alias(key), *attrs)
 
 
-def missing_parent(
-    child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None, hot_rows: int | None = None
-) -> DataFrame:
-    """Child rows whose non-NULL ``key`` equals no key of ``parent``.
-
-    With ``hot_rows`` the test runs as a salted :func:`lookup` of a presence
-    marker, so a key with very many child rows is spread over several tasks
-    instead of meeting the anti-join in one."""
-    pk = parent_key or key
-    keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
-    present = child.where(F.col(key).isNotNull())
-    if hot_rows is None:
-        return present.join(keys, on=key, how="left_anti").select(*child.columns)
-    marked = keys.distinct().select(key, F.lit(True).alias("_present"))
-    looked_up = lookup(present, marked, key, ["_present"], hot_rows=hot_rows)
-    return looked_up.where(F.col("_present").isNull()).select(*child.columns)
+def missing_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
+    """Child rows whose non-NULL ``key`` equals no key of ``parent``."""
+    keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
+    return _join(child.where(F.col(key).isNotNull()), keys, key, "left_anti").select(*child.columns)

@@ -8,6 +8,8 @@ arrive.
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Mapping
 from functools import reduce
 
@@ -26,7 +28,7 @@ from staylake.functions import (
     utc_date,
     utc_month,
 )
-from staylake.operators.joins import HOT_KEY_ROWS, missing_parent
+from staylake.operators.joins import missing_parent
 from staylake.plans import silver
 from staylake.sources.raw import RAW_TABLE_NAMES, RawTables
 from staylake.sources.tables import row_counts
@@ -203,12 +205,9 @@ def listing_version_conflicts(raw_listings: DataFrame) -> DataFrame:
     )
 
 
-def listings_unknown_host(
-    stg_listings: DataFrame, raw_hosts: DataFrame, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
-    """Staged listings whose host id names no host of the hosts data; a host
-    with very many listings is salted across tasks."""
-    return missing_parent(stg_listings.select("listing_id", "host_id"), "host_id", raw_hosts, hot_rows=hot_rows)
+def listings_unknown_host(stg_listings: DataFrame, raw_hosts: DataFrame) -> DataFrame:
+    """Staged listings whose host id names no host of the hosts data."""
+    return missing_parent(stg_listings.select("listing_id", "host_id"), "host_id", raw_hosts)
 
 
 def cast_failure_profile(raw: RawTables) -> DataFrame:
@@ -407,3 +406,22 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0).cast("bigint")).alias("n_null"),
         F.count("value").alias("n_distinct"),
     )
+
+
+def frequent_listings_estimate(fct_bookings: DataFrame, share: float = 0.001, error: float = 0.0002) -> DataFrame:
+    """Listings with at least ``share`` of all booking rows, and about how many
+    rows they have (``approx_rows``).
+
+    Every such listing is found, none with less than ``share - error`` of the
+    rows is, and each count is off by at most ``error`` of all rows.  Each task
+    keeps a frequent-items sketch of fixed size, and only sketches are merged,
+    however many listings there are."""
+    # A sketch of m counters is off by at most 3.5 / m of its rows; m is a power
+    # of two.  Half of ``error`` is left for the listings around the threshold.
+    counters = 1 << math.ceil(math.log2(3.5 / (error / 2)))
+    most = math.ceil(1 / (share - error))
+    rows = fct_bookings.where("listing_id IS NOT NULL")
+    found = rows.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(listing_id, {most}, {counters})").alias("items"))
+    counts = found.select("n", F.explode("items").alias("found"))
+    frequent = counts.where(F.col("found.count") >= (share - error / 2) * F.col("n"))
+    return frequent.select(F.col("found.item").alias("listing_id"), F.col("found.count").alias("approx_rows"))

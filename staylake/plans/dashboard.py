@@ -16,7 +16,7 @@ class StoredLayers:
     :class:`staylake.plans.layers.Layers`.  A missing table is an error."""
 
     def __init__(self, warehouse: Warehouse):
-        self.dim_listings = self.listing_attributes = warehouse.stored("gold", "dim_listings")
+        self.dim_listings = warehouse.stored("gold", "dim_listings")
         self.fct_bookings = warehouse.stored("gold", "fct_bookings")
         self.fct_monthly_listing_performance = self.monthly_sums = warehouse.stored("gold", "fct_monthly_listing_performance")
 

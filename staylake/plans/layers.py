@@ -40,15 +40,6 @@ class Layers:
     def dim_listings(self) -> DataFrame:
         return gold.dim_listings(self.stg_listings, self.stg_hosts)
 
-    @cached_property
-    def listing_attributes(self) -> DataFrame:
-        """``dim_listings`` for reports that read only listing columns (city,
-        country, room type, price).  Its host join is a plain left join on a
-        unique key, which Catalyst removes when no host column is used, so
-        neither hosts nor the hot host reach a join; jobs that need the host
-        columns use :attr:`dim_listings`, whose host join salts hot hosts."""
-        return gold.dim_listings(self.stg_listings, self.stg_hosts, hot_rows=None)
-
     @cached_property
     def fct_bookings(self) -> DataFrame:
         return gold.fct_bookings(self.stg_bookings)

@@ -9,47 +9,55 @@ is 0; failures are reported, never raised.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylake.operators.joins import HOT_KEY_ROWS, missing_parent
+from staylake.operators.joins import lookup, missing_parent
 from staylake.operators.quality import key_failures, null_rows, relationship_failures, repeated_values
 
 
-def _rows(model: str, column: str, failures: DataFrame, checks: list[str]) -> list[DataFrame]:
-    return [
-        failures.select(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.lit(check).alias("check_name"),
-            F.col(check).cast("bigint").alias("failures"),
-        )
-        for check in checks
-    ]
+def _checked(model: str, failures: DataFrame, checks: list[tuple[str, str]]) -> DataFrame:
+    """One row per (column, check), from the one row of ``failures`` with a
+    column named after each check."""
+    found = [F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), F.col(check).cast("bigint").alias("failures")) for column, check in checks]
+    return failures.select(F.lit(model).alias("model"), F.inline(F.array(*found)))
+
+
+def _snapshot_failures(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:
+    """All three checks of the snapshot from one pass over it.  It has a few
+    rows per listing, so they can meet their listing before they are counted."""
+    known = dim_listings.select("listing_id", F.lit(True).alias("_known")).where("listing_id IS NOT NULL").distinct()
+    rows = lookup(monthly.select("monthly_performance_id", "listing_id"), known, "listing_id", ["_known"])
+    orphan = F.col("listing_id").isNotNull() & F.col("_known").isNull()
+    keys = rows.groupBy("monthly_performance_id").agg(F.count("*").alias("_n"), F.count(F.when(orphan, 1)).alias("_orphans"))
+    absent = F.col("monthly_performance_id").isNull()
+    return keys.agg(
+        F.count(F.when(~absent & (F.col("_n") > 1), 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(absent, F.col("_n"))), F.lit(0)).alias("not_null"),
+        F.coalesce(F.sum("_orphans"), F.lit(0)).alias("relationships"),
+    )
 
 
 def quality_report(dim_listings: DataFrame, fct_bookings: DataFrame, monthly: DataFrame) -> DataFrame:
     """One row per declared check: (model, column_name, check_name, failures)."""
-    dim_keys = key_failures(dim_listings, "listing_id")
-    fct_keys = key_failures(fct_bookings, "booking_id")
-    fct_rel = relationship_failures(fct_bookings, "listing_id", dim_listings, "listing_id")
-    # One aggregate of the snapshot serves both of its checks: the key is a
-    # function of (listing, month), so rows per (key, listing) count rows
-    # per key, and summed by listing they count rows per listing.
-    snap_rows = monthly.groupBy("monthly_performance_id", "listing_id").agg(F.count(F.lit(1)).alias("_rows"))
-    snap_keys = key_failures(snap_rows, "monthly_performance_id", weight="_rows")
-    snap_rel = relationship_failures(snap_rows, "listing_id", dim_listings, "listing_id", weight="_rows")
-    parts = (
-        _rows("dim_listings", "listing_id", dim_keys, ["unique", "not_null"])
-        + _rows("fct_bookings", "booking_id", fct_keys, ["unique", "not_null"])
-        + _rows("fct_bookings", "listing_id", fct_rel, ["relationships"])
-        + _rows("fct_monthly_listing_performance", "monthly_performance_id", snap_keys, ["unique", "not_null"])
-        + _rows("fct_monthly_listing_performance", "listing_id", snap_rel, ["relationships"])
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = ["unique", "not_null"]
+    parts = [
+        _checked("dim_listings", key_failures(dim_listings, "listing_id"), [("listing_id", check) for check in keys]),
+        _checked("fct_bookings", key_failures(fct_bookings, "booking_id"), [("booking_id", check) for check in keys]),
+        _checked(
+            "fct_bookings",
+            relationship_failures(fct_bookings, "listing_id", dim_listings, "listing_id"),
+            [("listing_id", "relationships")],
+        ),
+        _checked(
+            "fct_monthly_listing_performance",
+            _snapshot_failures(monthly, dim_listings),
+            [*(("monthly_performance_id", check) for check in keys), ("listing_id", "relationships")],
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def duplicate_booking_ids(fct_bookings: DataFrame) -> DataFrame:
@@ -62,10 +70,9 @@ def null_booking_id_rows(fct_bookings: DataFrame) -> DataFrame:
     return null_rows(fct_bookings, "booking_id")
 
 
-def orphan_bookings(fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Fact rows whose listing id is missing from the listing dimension; a
-    listing with very many bookings is salted across tasks."""
-    return missing_parent(fct_bookings, "listing_id", dim_listings, hot_rows=hot_rows)
+def orphan_bookings(fct_bookings: DataFrame, dim_listings: DataFrame) -> DataFrame:
+    """Fact rows whose listing id is missing from the listing dimension."""
+    return missing_parent(fct_bookings, "listing_id", dim_listings)
 
 
 def orphan_monthly_rows(monthly: DataFrame, dim_listings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import MONEY
-from staylake.operators.joins import HOT_KEY_ROWS, lookup
+from staylake.operators.joins import lookup
 from staylake.plans import silver
 from staylake.sources.raw import LANDING_COLUMNS
 from staylake.sources.tables import Warehouse
@@ -26,7 +26,7 @@ def _misfit() -> Column:
     return found
 
 
-def checked_bookings(bronze_bookings: DataFrame, bronze_listings: DataFrame, hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+def checked_bookings(bronze_bookings: DataFrame, bronze_listings: DataFrame) -> DataFrame:
     """Every raw booking row, without its source file, and the sorted
     ``reasons`` against it (none: an empty array).
 
@@ -53,7 +53,7 @@ def checked_bookings(bronze_bookings: DataFrame, bronze_listings: DataFrame, hot
         (has_id & (F.count(F.lit(1)).over(same_time) > 1)).alias("_conflict"),
     )
     known = bronze_listings.where("listing_id IS NOT NULL").select("listing_id").distinct().withColumn("_known", F.lit(True))
-    rows = lookup(rows, known, "listing_id", ["_known"], hot_rows=hot_rows)
+    rows = lookup(rows, known, "listing_id", ["_known"])
 
     last = F.col("_copies") - 1
     block = F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(COPY_BLOCK).cast("bigint")))

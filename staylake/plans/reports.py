@@ -21,7 +21,7 @@ from staylake.functions import (
     percent_of,
     safe_divide,
 )
-from staylake.operators.joins import HOT_KEY_ROWS, lookup
+from staylake.operators.joins import lookup
 
 
 def confirmed(fct_bookings: DataFrame) -> DataFrame:
@@ -121,10 +121,10 @@ def room_type_revenue_shares(fct_bookings: DataFrame, dim_listings: DataFrame) -
     )
 
 
-def host_revenue(fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def host_revenue(fct_bookings: DataFrame, dim_listings: DataFrame) -> DataFrame:
     """Confirmed listings booked, distinct bookings, nights and revenue per
     host of the booked listing, highest revenue first."""
-    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["host_id"], hot_rows=hot_rows)
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["host_id"])
     out = joined.groupBy("host_id").agg(
         F.count_distinct("listing_id").alias("listings_booked"),
         F.count_distinct("booking_id").alias("total_bookings"),
@@ -147,12 +147,11 @@ def price_tier_revenue(
     fct_bookings: DataFrame,
     dim_listings: DataFrame,
     low: float = 100,
-    high: float = 250,
-    hot_rows: int = HOT_KEY_ROWS,
+    high: float = 250
 ) -> DataFrame:
     """Confirmed bookings and revenue per nightly price tier of the booked
     listing: budget below ``low``, mid below ``high``, premium above."""
-    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["price_per_night"], hot_rows=hot_rows)
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["price_per_night"])
     tiered = joined.withColumn("price_tier", price_tier("price_per_night", low, high))
     return tiered.groupBy("price_tier").agg(
         F.count_distinct("listing_id").alias("n_listings"),
@@ -162,11 +161,11 @@ def price_tier_revenue(
 
 
 def stay_length_distribution(
-    fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS
+    fct_bookings: DataFrame, dim_listings: DataFrame
 ) -> DataFrame:
     """Confirmed rows, distinct bookings and revenue per room type and
     number of nights."""
-    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["room_type"], hot_rows=hot_rows)
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["room_type"])
     return joined.groupBy("room_type", "nights_booked").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("booking_id").alias("total_bookings"),
@@ -175,7 +174,7 @@ def stay_length_distribution(
 
 
 def cancellation_rate_room_type(
-    fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS
+    fct_bookings: DataFrame, dim_listings: DataFrame
 ) -> DataFrame:
     """Distinct bookings, distinct cancelled bookings ('cancelled' exactly)
     and their ratio per room type, over every status."""
@@ -183,8 +182,7 @@ def cancellation_rate_room_type(
         fct_bookings.select("listing_id", "booking_id", "booking_status"),
         dim_listings,
         "listing_id",
-        ["room_type"],
-        hot_rows=hot_rows,
+        ["room_type"]
     )
     out = joined.groupBy("room_type").agg(
         F.count_distinct("booking_id").alias("bookings"),
@@ -194,15 +192,15 @@ def cancellation_rate_room_type(
 
 
 def host_tenure_cohort_revenue(
-    fct_bookings: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame, hot_rows: int = HOT_KEY_ROWS
+    fct_bookings: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame
 ) -> DataFrame:
     """Confirmed hosts, bookings and revenue by the year hosts joined and the
     year of booking.  Listings and hosts are joined to each other first, so
     the fact meets a single listing-to-cohort lookup."""
     cohorts = lookup(
-        dim_listings.select("listing_id", "host_id"), dim_hosts, "host_id", ["host_since_date"], hot_rows=hot_rows
+        dim_listings.select("listing_id", "host_id"), dim_hosts, "host_id", ["host_since_date"]
     ).select("listing_id", "host_id", F.year("host_since_date").alias("cohort_year"))
-    joined = lookup(confirmed(fct_bookings), cohorts, "listing_id", ["host_id", "cohort_year"], hot_rows=hot_rows)
+    joined = lookup(confirmed(fct_bookings), cohorts, "listing_id", ["host_id", "cohort_year"])
     return joined.groupBy("cohort_year", F.year("booking_date").alias("booking_year")).agg(
         F.count_distinct("host_id").alias("hosts"),
         F.count_distinct("booking_id").alias("total_bookings"),
@@ -224,15 +222,42 @@ def revenue_by_status_month(fct_bookings: DataFrame) -> DataFrame:
 
 
 def superhost_revenue_month(
-    fct_bookings: DataFrame, dim_listings: DataFrame, hot_rows: int = HOT_KEY_ROWS
+    fct_bookings: DataFrame, dim_listings: DataFrame
 ) -> DataFrame:
     """Confirmed bookings, gross revenue and mean nightly rate per booking
     month for listings of superhosts against other hosts.  ``is_superhost``
     is the flag of the booked listing's host, NULL for orphans and listings
     without a known host."""
-    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["is_superhost"], hot_rows=hot_rows)
+    joined = lookup(confirmed(fct_bookings), dim_listings, "listing_id", ["is_superhost"])
     return joined.groupBy(month_bucket("booking_date").alias("month"), "is_superhost").agg(
         F.count_distinct("booking_id").alias("total_bookings"),
         F.sum("total_gross_revenue").cast("decimal(22,2)").alias("revenue"),
         F.avg(safe_divide("booking_amount", "nights_booked")).alias("avg_nightly_rate"),
     )
+
+
+def active_listings_rolling_year(fct_bookings: DataFrame) -> DataFrame:
+    """Per calendar month, the listings with a confirmed booking in it
+    (``active_listings``) and in the twelve months up to it
+    (``active_listings_12m``), both exact.
+
+    A listing counts in a window through its latest booked month there.  So each
+    of its months enters the rolling count when it begins, and leaves it a year
+    later or when the listing's next booked month takes over.  The rolling count
+    is the running sum of these changes, and no month is counted twice over."""
+    booked = fct_bookings.where(
+        (F.col("booking_status") == CONFIRMED) & F.col("listing_id").isNotNull() & F.col("booking_date").isNotNull()
+    )
+    months = booked.select("listing_id", month_index("booking_date").alias("at")).distinct()
+    following = F.lead("at").over(Window.partitionBy("listing_id").orderBy("at"))
+    spans = months.select("at", F.least(F.col("at") + 12, following).alias("until"))
+    enter = spans.groupBy("at").agg(F.count("*").alias("entered"))
+    leave = spans.groupBy(F.col("until").alias("at")).agg(F.count("*").alias("left"))
+    # From here on there is one row per calendar month.
+    calendar = enter.agg(F.min("at").alias("first"), F.max("at").alias("last")).select(F.explode(F.sequence("first", "last")).alias("at"))
+    changes = calendar.join(enter, "at", "left").join(leave, "at", "left").fillna(0)
+    rolling = F.sum(F.col("entered") - F.col("left")).over(Window.orderBy("at"))
+    first_day = F.make_date(F.floor(F.col("at") / 12).cast("int"), (F.col("at") % 12 + 1).cast("int"), F.lit(1))
+    return changes.select(
+        first_day.cast("timestamp_ntz").alias("month"), F.col("entered").alias("active_listings"), rolling.alias("active_listings_12m")
+    )

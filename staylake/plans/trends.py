@@ -8,7 +8,7 @@ the report does not need the month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake.functions import (
@@ -280,72 +280,72 @@ def snapshot_reconciliation(fct_bookings: DataFrame, monthly: DataFrame) -> Data
     )
 
 
-def listing_month_vacancy(
-    dim_listings: DataFrame, stg_bookings: DataFrame, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """Occupied and vacant nights for every listing in every month of the
-    snapshot's range, months without bookings included.
+def _booked_months(stg_bookings: DataFrame) -> Column:
+    """All months from the first to the last dated booking, as an array.
 
-    The range is that of the monthly snapshot, whose months are those of the
-    dated bookings; it is found as one aggregate row (a min and max over one
-    column, no shuffle) rather than by building the snapshot.  Occupied
-    nights (every
-    status except exactly 'cancelled') are summed per listing and month,
-    then gathered into one month->nights map per listing (bounded by the
-    number of months in the range), so the join with the dimension is one
-    row per listing on each side; the month spine is exploded after it.
-    ``carry`` names listing columns to keep on every output row."""
+    They are found as one aggregate row (a min and max over one column, no
+    shuffle) rather than by building the snapshot."""
     # Bounds travel as dates: a date literal has no time zone, unlike a
     # timestamp that would pass through the Python process's local zone.
-    bounds = stg_bookings.agg(
-        F.trunc(F.min("booking_date"), "month").alias("lo"), F.trunc(F.max("booking_date"), "month").alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return dim_listings.where(F.lit(False)).select(
-            "listing_id",
-            *carry,
-            F.lit(None).cast("timestamp_ntz").alias("month"),
-            F.lit(None).cast("int").alias("days_in_month"),
-            F.lit(None).cast("bigint").alias("occupied_nights"),
-            F.lit(None).cast("bigint").alias("vacant_nights"),
-        )
-    lo, hi = bounds["lo"], bounds["hi"]
-    occupied = (
-        stg_bookings.where(
-            F.col("listing_id").isNotNull()
-            & F.col("booking_date").isNotNull()
-            & ~F.coalesce(F.col("booking_status") == F.lit(CANCELLED), F.lit(False))
-        )
-        .groupBy("listing_id", month_bucket("booking_date").alias("month"))
-        .agg(F.sum("nights_booked").alias("nights"))
-        .groupBy("listing_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "nights"))).alias("_nights"))
-    )
-    listings = dim_listings.select("listing_id", *carry).where(F.col("listing_id").isNotNull())
-    joined = listings.join(occupied, on="listing_id", how="left")
-    months = F.transform(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH")), month_bucket)
-    spine = joined.select("listing_id", *carry, "_nights", F.explode(months).alias("month"))
-    days = F.dayofmonth(F.last_day(F.col("month").cast("date")))
+    first, last = stg_bookings.agg(F.trunc(F.min("booking_date"), "month"), F.trunc(F.max("booking_date"), "month")).first()
+    if first is None:
+        return F.array().cast("array<timestamp_ntz>")
+    return F.transform(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH")), month_bucket)
+
+
+def _nights_by_month(stg_bookings: DataFrame) -> DataFrame:
+    """Nights booked per listing and month, over every status except exactly
+    'cancelled'."""
+    cancelled = F.coalesce(F.col("booking_status") == F.lit(CANCELLED), F.lit(False))
+    kept = stg_bookings.where(F.col("listing_id").isNotNull() & F.col("booking_date").isNotNull() & ~cancelled)
+    return kept.groupBy("listing_id", month_bucket("booking_date").alias("month")).agg(F.sum("nights_booked").alias("nights"))
+
+
+def _days_in_month(month: Column | str = "month") -> Column:
+    return F.dayofmonth(F.last_day((F.col(month) if isinstance(month, str) else month).cast("date")))
+
+
+def listing_month_vacancy(dim_listings: DataFrame, stg_bookings: DataFrame) -> DataFrame:
+    """Occupied and vacant nights for every listing in every month of the
+    snapshot's range, months without bookings included.
+
+    Occupied nights are gathered into one month->nights map per listing
+    (bounded by the number of months in the range), so the join with the
+    dimension is one row per listing on each side; the months are spread out
+    after it."""
+    nights = F.map_from_entries(F.collect_list(F.struct("month", "nights"))).alias("_nights")
+    occupied = _nights_by_month(stg_bookings).groupBy("listing_id").agg(nights)
+    joined = dim_listings.select("listing_id").where(F.col("listing_id").isNotNull()).join(occupied, on="listing_id", how="left")
+    grid = joined.select("listing_id", "_nights", F.explode(_booked_months(stg_bookings)).alias("month"))
     occ = F.coalesce(F.try_element_at(F.col("_nights"), F.col("month")), F.lit(0)).cast("bigint")
-    return spine.select(
+    return grid.select(
         "listing_id",
-        *carry,
         "month",
-        days.alias("days_in_month"),
+        _days_in_month().alias("days_in_month"),
         occ.alias("occupied_nights"),
-        F.greatest(days.cast("bigint") - occ, F.lit(0).cast("bigint")).alias("vacant_nights"),
+        F.greatest(_days_in_month().cast("bigint") - occ, F.lit(0).cast("bigint")).alias("vacant_nights"),
     )
 
 
 def occupancy_rate_city_month(dim_listings: DataFrame, stg_bookings: DataFrame) -> DataFrame:
-    """Occupancy per city and month over the vacancy grid: listings,
-    available listing-nights, occupied nights (capped at the month's days
-    per listing, as vacancy is floored at 0) and their ratio.  Listings
-    without a known city form the NULL group."""
-    grid = listing_month_vacancy(dim_listings, stg_bookings, carry=("city",))
-    out = grid.groupBy("city", "month").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.sum("days_in_month").cast("bigint").alias("available_nights"),
-        F.sum(F.col("days_in_month") - F.col("vacant_nights")).cast("bigint").alias("occupied_nights"),
+    """Occupancy per city and month: listings, available listing-nights,
+    occupied nights (capped at the month's days per listing) and their ratio.
+    Listings without a known city form the NULL group.
+
+    A city has as many available nights as its listings times the month's days,
+    so only listing-months with bookings are looked at one by one."""
+    listings = dim_listings.where(F.col("listing_id").isNotNull()).select("listing_id", "city")
+    cities = listings.groupBy("city").agg(F.count("*").alias("listings")).select("city", "listings", F.explode(_booked_months(stg_bookings)).alias("month"))
+    stays = _nights_by_month(stg_bookings).join(listings, "listing_id")
+    capped = F.least(F.coalesce("nights", F.lit(0)), _days_in_month().cast("bigint"))
+    occupied = stays.groupBy("city", "month").agg(F.sum(capped).alias("occupied"))
+    # NULL is a city like any other here.
+    same = cities["city"].eqNullSafe(occupied["city"]) & (cities["month"] == occupied["month"])
+    out = cities.join(occupied, same, "left").select(
+        cities["city"],
+        cities["month"],
+        "listings",
+        (F.col("listings") * _days_in_month(cities["month"])).alias("available_nights"),
+        F.coalesce("occupied", F.lit(0)).cast("bigint").alias("occupied_nights"),
     )
     return out.withColumn("occupancy_rate", safe_divide("occupied_nights", "available_nights"))

@@ -67,3 +67,20 @@ def test_approx_nightly_rate_quantiles_city(spark, sf001):
             # acceptable when any of its tied positions falls in the window.
             first = sum(1 for x in values if x < v) + 1
             assert first <= hi and rank >= lo, (r["city"], p, v, first, rank, lo, hi)
+
+
+def test_frequent_listings(spark, sf001):
+    from collections import Counter
+
+    from staylake.plans.audits import frequent_listings_estimate
+
+    bookings = jobs.layers(spark, sf001).fct_bookings
+    exact = Counter(r.listing_id for r in bookings.where("listing_id IS NOT NULL").select("listing_id").collect())
+    n = sum(exact.values())
+    # With few counters most listings share them, and counts are really rough.
+    for share, error in ((0.001, 0.0002), (0.02, 0.01)):
+        got = {r.listing_id: r.approx_rows for r in frequent_listings_estimate(bookings.repartition(7), share, error).collect()}
+        assert {k for k, rows in exact.items() if rows >= share * n} <= got.keys()
+        assert all(exact[k] >= (share - error) * n for k in got)
+        assert all(abs(rows - exact[k]) <= error * n for k, rows in got.items())
+    assert frequent_listings_estimate(bookings.limit(0)).collect() == []

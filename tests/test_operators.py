@@ -1,9 +1,11 @@
 """Deduplication, joins and key checks."""
 
 import random
+from collections import defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from staylake.operators.dedup import keep_first, keep_latest
 from staylake.operators.joins import denormalize, missing_parent
@@ -61,52 +63,47 @@ def test_key_checks(spark):
     assert sorted(r[0] for r in missing_parent(df, "k", parent).collect()) == ["b"]
 
 
-def test_salted_lookup_equals_plain_lookup(spark, sf001):
+def test_hot_keys_are_split_at_run_time(spark, sf001):
     from staylake import jobs
     from staylake.operators.joins import lookup
 
-    m = jobs.layers(spark, sf001)
-    fact = m.fct_bookings
-    plain = lookup(fact, m.dim_listings, "listing_id", ["room_type", "host_id"])
-    salted = lookup(fact, m.dim_listings, "listing_id", ["room_type", "host_id"], hot_rows=200)
-    assert salted.columns == plain.columns
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan and "BroadcastExchange" in plan
-
-
-def test_salted_denormalize_equals_plain(spark, sf001):
-    from staylake import jobs
-    from staylake.plans import gold
-
-    m = jobs.layers(spark, sf001)
-    plain = gold.dim_listings(m.stg_listings, m.stg_hosts, hot_rows=None)
-    salted = gold.dim_listings(m.stg_listings, m.stg_hosts, hot_rows=3)
-    assert salted.columns == plain.columns
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    # Thresholds for tiny tables, where nothing is broadcast.
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in tiny}
+    try:
+        for k, v in tiny.items():
+            spark.conf.set(k, v)
+        m = jobs.layers(spark, sf001)
+        joined = lookup(m.fct_bookings.repartition(8), m.dim_listings, "listing_id", ["room_type"])
+        split = joined.groupBy("room_type").agg(F.countDistinct("booking_id"))
+        got = {tuple(r) for r in split.collect()}
+        assert "skew=true" in split._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    types = {r.listing_id: r.room_type for r in m.dim_listings.collect() if r.listing_id is not None}
+    ids = defaultdict(set)
+    for r in m.fct_bookings.where("booking_id IS NOT NULL").select("listing_id", "booking_id").collect():
+        ids[types.get(r.listing_id)].add(r.booking_id)
+    assert got == {(room_type, len(booked)) for room_type, booked in ids.items()}
 
 
 @settings(max_examples=10, deadline=None)
-@given(
-    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 3)), max_size=40),
-    st.integers(1, 6),
-)
-def test_salted_lookup_matches_brute_force(spark, facts, hot_rows):
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 3)), max_size=40))
+def test_lookup_and_missing_parent_match_brute_force(spark, facts):
     from staylake.operators.joins import lookup
 
     dim_rows = [(k, f"attr{k}") for k in range(0, 3)]  # keys 3 and 4 are orphans
     fact = spark.createDataFrame(facts, "k int, v int")
     dim = spark.createDataFrame(dim_rows, "k int, a string")
     expected = sorted(((k, v, dict(dim_rows).get(k)) for k, v in facts), key=repr)
-    got = sorted((tuple(r) for r in lookup(fact, dim, "k", ["a"], hot_rows=hot_rows).collect()), key=repr)
-    assert got == expected
-
-
-def test_salted_missing_parent_equals_anti_join(spark, sf001):
-    from staylake import jobs
-
-    m = jobs.layers(spark, sf001)
-    plain = missing_parent(m.fct_bookings, "listing_id", m.listing_attributes)
-    salted = missing_parent(m.fct_bookings, "listing_id", m.listing_attributes, hot_rows=100)
-    assert salted.columns == plain.columns
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert sorted((tuple(r) for r in lookup(fact, dim, "k", ["a"]).collect()), key=repr) == expected
+    orphans = sorted(f for f in facts if f[0] in (3, 4))
+    assert sorted(tuple(r) for r in missing_parent(fact, "k", dim).collect()) == orphans

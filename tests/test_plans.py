@@ -43,6 +43,13 @@ def test_listing_only_reports_do_not_read_hosts(spark, sf001):
         assert "raw_hosts" not in p, name
 
 
-def test_host_reports_salt_hot_listings(spark, sf001):
-    p = plan(jobs.host_revenue(spark, sf001))
-    assert "_salt" in p and "xxhash64" in p
+def test_key_checks_build_the_snapshot_once(spark, sf001):
+    plan = jobs.quality_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # The snapshot's key is an MD5 of listing and month.
+    assert plan.count("md5(") == 1
+
+
+def test_occupancy_does_not_list_every_listing_in_every_month(spark, sf001):
+    plan = jobs.occupancy_rate_city_month(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Generate explode") :].splitlines()[1]
+    assert "Aggregate [city" in below
