@@ -126,7 +126,7 @@ def pack_balanced(documents: DataFrame, vocabulary: str | None = None, size: int
         partition = 0
         for batch in batches:
             for document, text, partition in zip(*(column.to_pylist() for column in batch.columns)):
-                ids = subwords.encode(text) + end
+                ids = subwords.encode_marked(text) + end
                 tokens = len(ids) // 4
                 whole = tokens // size * size
                 for start in range(0, whole, size):

@@ -33,12 +33,20 @@ SPELLINGS = (
 )
 # First words of licences that may follow a copyright statement in its paragraph.
 OPENINGS = r"(?:everyone is permitted to copy|permission is hereby granted|redistribution and use in source)"
-# A statement with its address lines ends before such words, or else with its line.
-# An unfilled one can stand anywhere.
+# Words that names and addresses of holders do without.  From the first of them
+# on, a line says something of its own.
+TERMS = (
+    r"\b(?:you|your|we|may|must|shall|will|can|cannot|not|no|is|are|was|be|this|these|that|if|but|only|except|everyone|"
+    r"permission|permitted|granted|forbidden|prohibited|allowed|use|uses|used|using|redistribution|provided|subject|"
+    r"under|licensed?|licenced?)\b"
+)
+HOLDER = rf"(?:(?!{TERMS})[^\n])*"
+# A statement with its address lines ends before an opening, or else with its
+# line.  An unfilled one can stand anywhere.
 COPYRIGHT_STATEMENT = (
     r"(?m)copyright\s+\(c\)\s+<year>\s+<name of author>|^[^\p{L}\p{N}\n]*(?:all rights reserved\b|"
     r"(?:copyright\b(?=[^\n]{0,80}(?:\d{4}|\(c\)|©|<|\[))|\(c\)(?=[^\n]{0,80}\d{4})|©)"
-    rf"(?:(?:[^\n]*\n(?=[^\n]*\S)){{0,5}}?[^\n]*?(?={OPENINGS})|[^\n]*$))"
+    rf"(?:(?:{HOLDER}\n(?=[^\n]*\S)){{0,5}}?{HOLDER}(?={OPENINGS})|{HOLDER}))"
 )
 
 

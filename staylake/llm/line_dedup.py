@@ -49,14 +49,15 @@ def text_lines(text: Column) -> Column:
 
 
 def hashed_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``position`` and 128-bit ``key`` of every line that may be
-    dropped."""
+    """``doc_id``, ``version``, ``position`` and 128-bit ``key`` of every line
+    that may be dropped.  Rows that share an id and differ in text are versions
+    of one document."""
     lines = (
         documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("position", "line"))
-        .select("doc_id", "position", line_key(F.col("line")).alias("line"))
+        .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(text_lines(F.col("text"))).alias("position", "line"))
+        .select("doc_id", "version", "position", line_key(F.col("line")).alias("line"))
     )
-    return lines.where(F.char_length("line") >= SHORTEST_KEY).select("doc_id", "position", F.unhex(F.md5("line")).alias("key"))
+    return lines.where(F.char_length("line") >= SHORTEST_KEY).select("doc_id", "version", "position", F.unhex(F.md5("line")).alias("key"))
 
 
 class LineIndex:
@@ -92,8 +93,8 @@ class LineIndex:
 
 
 def repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``doc_id`` and ``dropped``, the positions of its lines that an earlier
-    document holds already; only documents with such lines."""
+    """``doc_id``, ``version`` and ``dropped``, the positions of its lines that
+    an earlier document holds already; only documents with such lines."""
     lines = stored(hashed_lines(documents), "lines")
     cuts = lines.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 10_000)).first()[0] or []
     index = LineIndex()
@@ -104,18 +105,18 @@ def repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
         batch = batch if high is None else batch.where(F.col("doc_id") <= high)
         index.add(batch)
     late = lines.join(index.holders().hint("merge"), "key").where(F.col("doc_id") != F.col("holder"))
-    return late.groupBy("doc_id").agg(F.collect_set("position").alias("dropped"))
+    return late.groupBy("doc_id", "version").agg(F.collect_set("position").alias("dropped"))
 
 
 def _with_kept_lines(documents: DataFrame, batches: int) -> DataFrame:
     """``row`` (all columns of ``documents`` but the text), the number of lines
     and of those dropped, and the ``kept`` text, null where the text was."""
-    late = repeated_lines(documents, batches).withColumnRenamed("doc_id", "late_id")
+    late = repeated_lines(documents, batches).withColumnsRenamed({"doc_id": "late_id", "version": "late_version"})
     others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
     rows = documents.select(
-        F.struct(*others).alias("row"), F.col("text").isNull().alias("missing"), text_lines(F.col("text")).alias("lines")
+        F.struct(*others).alias("row"), F.xxhash64("text").alias("version"), F.col("text").isNull().alias("missing"), text_lines(F.col("text")).alias("lines")
     )
-    joined = rows.join(late, F.col("row.doc_id") == F.col("late_id"), "left")
+    joined = rows.join(late, (F.col("row.doc_id") == F.col("late_id")) & (F.col("version") == F.col("late_version")), "left")
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(
         F.transform(places, lambda i: F.get(F.col("lines"), i))
@@ -129,10 +130,11 @@ def _with_kept_lines(documents: DataFrame, batches: int) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``documents``, all rows and columns, without the lines that a document
-    with a smaller id holds already.  ``n_chars``, if there, is counted anew
-    where lines went."""
+    """``documents``, all columns, without the lines that a document with a
+    smaller id holds already, and without documents that had no other lines.
+    ``n_chars``, if there, is counted anew where lines went."""
     changed = _with_kept_lines(documents, batches)
+    changed = changed.where((F.col("n_dropped") == 0) | (F.btrim("kept", F.lit(BLANKS)) != ""))
 
     def column(name: str):
         if name == "text":

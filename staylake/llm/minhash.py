@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.components import connected_components
+from staylake.llm.id_marks import may_be_among
 from staylake.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -106,6 +107,7 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["doc", "shingles"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    texts = may_be_among(texts, "doc", wanted).where("_maybe").drop("_maybe")
     # Rows that share an id and differ in text: the class keeps one of them.
     return texts.join(wanted, "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary")
 
@@ -209,7 +211,8 @@ def _grouped(documents: DataFrame, width: int) -> DataFrame:
     shared = smallest.where(F.col("first.doc") < F.col("last")).select("bucket", "first")
     crowded = stored(members.join(shared, "bucket"), "buckets")
 
-    sets = stored(shingle_sets(documents, crowded.select("doc").distinct(), width), "shingles")
+    wanted = stored(crowded.select("doc").distinct(), "compared-ids")
+    sets = stored(shingle_sets(documents, wanted, width), "shingles")
     starred = crowded.where((F.col("doc") != F.col("first.doc")) & _close_in_size("size", "first.size"))
     starred = stored(starred.select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct(), "pairs")
     links = stored(confirmed(starred, sets), "links")
@@ -236,22 +239,30 @@ def _grouped(documents: DataFrame, width: int) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """``documents``, all columns, with one document of each group of near
     duplicates: the one with the smallest id.  Of rows that share an id (or
-    have none) and their shingles, one stays."""
+    have none) and their shingles, one stays.
+
+    Only rows that may have to go are shuffled with their texts."""
     found = stored(_grouped(documents, width).select("doc_id", "digest", "kept"), "near-duplicates")
-    extra = found.where(~F.col("kept")).select(F.col("doc_id").alias("extra_doc"))
-    single = documents.join(extra, F.col("doc_id") == F.col("extra_doc"), "left_anti")
-    several = found.groupBy(F.col("doc_id").alias("several_doc")).count().where("count > 1").select("several_doc")
-    several = stored(several, "repeated-ids")
-    if several.isEmpty():
-        return single
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
+    # Whole rows travel as one column, so that their names cannot clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc"), "text")
+    extra = stored(found.where(~F.col("kept")).select("doc_id").unionByName(repeated).distinct(), "dropped-ids")
+    placed = may_be_among(rows, "doc", extra)
+    sure = placed.where("NOT _maybe AND doc IS NOT NULL").select("row.*")
+    unsure = placed.where("_maybe").select("row", "doc", "text")
+    single = unsure.join(extra.select(F.col("doc_id").alias("doc")), "doc", "left_anti").select("row.*")
+    if repeated.isEmpty():
+        return sure.unionByName(single)
 
     @F.pandas_udf("binary")
     def digest(texts: pd.Series) -> pd.Series:
         return pd.Series([xxhash.xxh3_128_digest(shingles(text, width).tobytes()) for text in texts], dtype=object)
 
     # Rows under a repeated id can differ in text, so each is judged by its own.
-    repeated = F.col("doc_id").eqNullSafe(F.col("several_doc"))
-    rows = documents.join(several, repeated, "left_semi").withColumn("_digest", digest("text")).dropDuplicates(["doc_id", "_digest"])
-    good = found.where("kept").select(F.col("doc_id").alias("good_doc"), F.col("digest").alias("good_digest"))
-    rows = rows.join(good, F.col("doc_id").eqNullSafe(F.col("good_doc")) & (F.col("_digest") == F.col("good_digest")), "left_semi")
-    return single.join(several, repeated, "left_anti").unionByName(rows.drop("_digest"))
+    again = repeated.select(F.col("doc_id").alias("again"))
+    several = rows.where("doc IS NULL").unionByName(unsure).join(again, F.col("doc").eqNullSafe(F.col("again")), "left_semi")
+    several = several.withColumn("digest", digest("text")).dropDuplicates(["doc", "digest"])
+    good = found.where("kept").select(F.col("doc_id").alias("good"), F.col("digest").alias("good_digest"))
+    several = several.join(good, F.col("doc").eqNullSafe(F.col("good")) & (F.col("digest") == F.col("good_digest")), "left_semi")
+    return sure.unionByName(single).unionByName(several.select("row.*"))

@@ -64,7 +64,7 @@ def tokenise(documents: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS)
             rows = [
                 (doc, number, start, len(ids) // 4, zlib.crc32(ids))
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for number, (start, ids) in enumerate(cut(subwords.encode(text) + end, size))
+                for number, (start, ids) in enumerate(cut(subwords.encode_marked(text) + end, size))
             ]
             columns = list(zip(*rows)) or [()] * 5
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())

@@ -14,6 +14,8 @@ import tiktoken
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How that vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Its special token, whose id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 # Words remembered per worker; beyond this they are tokenised each time.
 CACHED_WORDS = 600_000
 
@@ -43,7 +45,7 @@ class SubwordEncoder:
 
     Byte-level BPE never merges across the start of a word, so a text's ids
     are those of its words put together, and each distinct word is tokenised
-    once.  Names of special tokens inside a text are ordinary text."""
+    once."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
@@ -70,6 +72,14 @@ class SubwordEncoder:
         return b"".join(out[1:])
 
 
+    def encode_marked(self, text: str | None) -> bytes:
+        """:meth:`encode`, with the end-of-text marker as its one special id."""
+        if not text or END_OF_TEXT not in text:
+            return self.encode(text)
+        marker = np.array([self.vocabulary_size], "<u4").tobytes()
+        return marker.join(map(self.encode, text.split(END_OF_TEXT)))
+
+
 _ENCODERS: dict[str, SubwordEncoder] = {}
 
 

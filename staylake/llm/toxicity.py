@@ -133,7 +133,7 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         ((F.col("toxic") == 1) & (place < shares.get(1, 0))) | ((F.col("toxic") == 0) & (place < shares.get(0, 0)))
     )
     # At most about twice SAMPLE_PER_CLASS ids, so every task can hold them.
-    sample = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("marked")).select("doc_id", "text", "toxic")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("marked")).drop("marked")
 
     def fit_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)

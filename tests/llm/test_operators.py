@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from staylake.llm import causal_lm, embedding_dedup, jobs, minhash, packing, personal_data, quality
+from staylake.llm import causal_lm, embedding_dedup, jobs, line_dedup, minhash, packing, personal_data, quality
 from staylake.llm.licences import bundled_licences, scan_licences
 from staylake.llm.storage import prepare
 from staylake.llm.subwords import SubwordEncoder, ranks_path
@@ -88,10 +88,9 @@ def test_items_over_half_a_sequence_end_the_climb(spark):
 
 def test_subwords_equal_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     own = SubwordEncoder(ranks_path())
-    for text in [PROSE, " a  b\n\n c\t d \n", "it's 　x é😀\r\n", "\n", " ", "<|endoftext|> 12,5% of"]:
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in [PROSE, " a  b\n\n c\t d \n", "it's 　x é😀\r\n", "\n", " ", "<|endoftext|> 12,5% of", "a<|endoftext|><|endoftext|>"]:
+        assert np.frombuffer(own.encode_marked(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_toxicity_on_the_held_out_fold(spark, sf001):
@@ -192,3 +191,30 @@ def test_common_words_fit_their_bound(spark):
     found = {most: sorted(r["word"] for r in causal_lm.common_words(counts, most).collect()) for most in (0, 1, 2, 4, 5)}
     assert found == {0: [], 1: ["a"], 2: ["a", "b"], 4: ["a", "b"], 5: ["a", "b", "c", "d", "e"]}
     assert causal_lm.common_words(counts.limit(0), 5).collect() == []
+
+
+def test_columns_with_the_names_of_helpers(spark, sf001):
+    prepare(spark)
+    names = ["toxic", "marked", "extra_doc", "doc", "digest", "late_id", "version", "row", "_maybe"]
+    table = spark.createDataFrame([(i, f"{PROSE} {i % 2}", *names) for i in range(4)], ["doc_id", "text", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, table, sf001)
+        assert left.columns == table.columns and all(tuple(r)[2:] == tuple(names) for r in left.collect())
+
+
+def test_a_line_goes_only_from_the_version_that_repeats_it(spark):
+    prepare(spark)
+    repeated = "This line stands in the first document."
+    rows = [(1, repeated), (2, f"{repeated}\nOnly here, one."), (2, "Only here, two.\nOnly here, three."), (3, repeated), (4, "")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [(1, repeated), (2, "Only here, one."), (2, "Only here, two.\nOnly here, three."), (4, "")]
+
+
+def test_licences_with_terms_of_their_own(spark):
+    known = bundled_licences(spark)
+    mit = known.where("licence = 'MIT'").first().text
+    # Made-up terms on and after the copyright line.
+    heads = ["Copyright (c) 2020 Some One, 5 Long Road\n\n", "Copyright (c) 2020 Some One. You may not sell it.\n\n", "Copyright (c) 2020 Some One\nMilitary use is forbidden.\n"]
+    rows = [(i, head + mit) for i, head in enumerate(heads)]
+    got = dict(scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), known).select("doc_id", "licence").collect())
+    assert got == {0: "MIT", 1: None, 2: None}
