@@ -16,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylake.plans import audits, history, quality, quarantine, reports, stays, trends
+from staylake.plans import audits, forecast, history, quality, quarantine, reports, stays, trends
 from staylake.plans.build import bronze_copy as _bronze_copy
 from staylake.plans.build import model_build_run as _model_build_run
 from staylake.plans.dashboard import StoredLayers
@@ -25,6 +25,7 @@ from staylake.plans.incremental import DEFAULT_CUTOFF, later, latest_records, st
 from staylake.plans.incremental import bookings_latest_state as _bookings_latest_state
 from staylake.plans.incremental import monthly_performance_incremental as _monthly_performance_incremental
 from staylake.plans.layers import Layers
+from staylake.plans.publish import publish_gold
 from staylake.plans.refresh import warehouse_refresh as _warehouse_refresh
 from staylake.session import configure
 from staylake.sources.raw import RawTables, read_raw
@@ -111,6 +112,12 @@ def warehouse_refresh(spark: SparkSession, root: str, since: dt.datetime = DEFAU
     return _warehouse_refresh(warehouse(spark, root), arrived, f"from-{since:%Y%m%d-%H%M%S}")
 
 
+def gated_gold_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild gold and publish it only if all its key checks pass; read it with
+    ``published_tables``."""
+    return publish_gold(warehouse(spark, root), layers(spark, root))
+
+
 def dim_listings_history(spark: SparkSession, root: str) -> DataFrame:
     built = history.dim_listings_history(layers(spark, root).raw.listings)
     return warehouse(spark, root).replace(built, "gold", "dim_listings_history")
@@ -237,6 +244,11 @@ def monthly_city_trends_all(spark: SparkSession, root: str) -> DataFrame:
     return trends.monthly_city_trends_all(m.fct_monthly_listing_performance, m.dim_listings)
 
 
+def city_demand_forecast(spark: SparkSession, root: str, start: dt.date = forecast.FIRST_FORECAST_MONTH) -> DataFrame:
+    """Occupied nights that each city can expect in the year from ``start``."""
+    return forecast.city_demand_forecast(monthly_city_trends_all(spark, root), start)
+
+
 def city_cancellation_demand_corr(spark: SparkSession, root: str) -> DataFrame:
     m = layers(spark, root)
     return trends.city_cancellation_demand_corr(m.fct_monthly_listing_performance, m.dim_listings)
