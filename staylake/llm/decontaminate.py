@@ -13,7 +13,9 @@ document clean.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -27,9 +29,12 @@ WINDOW_WORDS = 13
 # A document counts as contaminated when at least one word in 20 is part of a
 # benchmark passage.
 CLEAN_WORDS_PER_HIT = 20
-# Bytes of benchmark text that one automaton holds.  A larger benchmark is
-# searched in several passes, so memory per worker stays bounded.
-AUTOMATON_BYTES = 4_000_000
+# Words of benchmark text that one automaton holds, in at most about 300 MB.  A larger
+# benchmark is searched in several passes, so memory per worker stays bounded.
+AUTOMATON_WORDS = 250_000
+SECOND_LETTERS = 256
+# Letters of all words that no item holds.
+OTHER_WORD = "\0\0"
 
 # Lower-case A-Z, keep 0-9, a-z and all non-ASCII bytes, blank the rest.  One
 # byte stays one byte, so offsets survive.
@@ -66,50 +71,72 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 class PassageFinder:
-    """Aho-Corasick automaton over the word windows of some items."""
+    """Aho-Corasick automaton over the word windows of some items.
+
+    Each word of the items is a pair of letters, so a window has two nodes a word.
+    First and second letters differ, so no match starts or ends inside a word.  An
+    automaton of single letters would have tens of thousands of branches in its
+    root, which it searches one by one."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW_WORDS):
-        owners: dict[bytes, set[str]] = {}
-        sizes: dict[bytes, int] = {}
+        self.letters: dict[bytes, str] = {}
+        owners: dict[str, set[str]] = {}
         for item, text in items:
-            found = words(text)
-            for i in range(max(1, len(found) - window + 1) if found else 0):
-                part = found[i : i + window]
-                key = b" " + b" ".join(part) + b" "
-                sizes[key] = len(part)
-                owners.setdefault(key, set()).update([] if item is None else [item])
+            line = "".join(self.letters.get(w) or self._add_word(w) for w in words(text))
+            for i in range(0, max(2, len(line) - 2 * window + 2) if line else 0, 2):
+                owners.setdefault(line[i : i + 2 * window], set()).update([] if item is None else [item])
         self.automaton = ahocorasick.Automaton()
+        shared: dict[tuple, tuple] = {}
         for key, names in owners.items():
-            self.automaton.add_word(key.decode("latin-1"), (sizes[key], tuple(names)))
+            found = (len(key) // 2, tuple(names))
+            self.automaton.add_word(key, shared.setdefault(found, found))
         self.empty = not owners
         if not self.empty:
             self.automaton.make_automaton()
 
+    def _add_word(self, word: bytes) -> str:
+        first, second = divmod(len(self.letters), SECOND_LETTERS)
+        self.letters[word] = chr(SECOND_LETTERS + 1 + first) + chr(1 + second)
+        return self.letters[word]
+
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, disjoint word ranges (both ends inclusive) that
         benchmark passages cover, and the items they come from."""
         found = words(text)
         if self.empty or not found:
             return len(found), [], set()
-        line = (b" " + b" ".join(found) + b" ").decode("latin-1")
-        matches = list(self.automaton.iter(line))
-        if not matches:
-            return len(found), [], set()
-        ends = np.cumsum([len(w) + 1 for w in found])
-        last = np.searchsorted(ends, [end for end, _ in matches])
-        ranges = merged([(int(at) - m[0] + 1, int(at)) for at, (_, m) in zip(last, matches)])
+        line = "".join(map(self.letters.get, found, repeat(OTHER_WORD)))
+        matches = [(end // 2, found_here) for end, found_here in self.automaton.iter(line)]
+        ranges = merged([(last - size + 1, last) for last, (size, _) in matches])
         return len(found), ranges, {name for _, (_, names) in matches for name in names}
 
 
-def _item_blocks(items: DataFrame, item_column: str, text_column: str) -> Iterator[list[tuple]]:
+# The automaton that this Python worker used last, by the name of its block, so
+# that further tasks need not build it again.
+_last_finder: dict[str, PassageFinder] = {}
+
+
+def _finder(name: str, block: list[tuple], window: int) -> PassageFinder:
+    if name not in _last_finder:
+        _last_finder.clear()
+        _last_finder[name] = PassageFinder(block, window)
+    return _last_finder[name]
+
+
+def _item_blocks(items: DataFrame, item_column: str, text_column: str, window: int) -> Iterator[list[tuple]]:
+    """Items in blocks of about :data:`AUTOMATON_WORDS` words.  A longer item is
+    cut into pieces that overlap by a window less one word, so none is lost."""
     block: list[tuple] = []
     size = 0
     for item, text in items.select(F.col(item_column).cast("string"), F.col(text_column)).toLocalIterator():
-        if block and size + len(text or "") > AUTOMATON_BYTES:
-            yield block
-            block, size = [], 0
-        block.append((item, text))
-        size += len(text or "")
+        found = words(text)
+        for start in range(0, max(1, len(found) - window + 1), AUTOMATON_WORDS):
+            part = found[start : start + AUTOMATON_WORDS + window - 1]
+            if block and size + len(part) > AUTOMATON_WORDS:
+                yield block
+                block, size = [], 0
+            block.append((item, b" ".join(part).decode("utf-8", "surrogatepass")))
+            size += len(part)
     yield block
 
 
@@ -119,10 +146,11 @@ def _search(documents: DataFrame, block: list[tuple], window: int, contaminated:
     A pass hands on each row with what was found so far.  With
     ``contaminated`` set it leaves out rows with the other verdict."""
     shared = documents.sparkSession.sparkContext.broadcast(block)
+    name = uuid.uuid4().hex
     schema = documents.schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = PassageFinder(shared.value, window)
+        finder = _finder(name, shared.value, window)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             counts, covered, names, hits = [], [], [], []
@@ -184,7 +212,7 @@ def search_passages(
         F.array().cast("array<struct<first:bigint,last:bigint>>").alias("ranges"),
         F.array().cast("array<string>").alias("items"),
     )
-    blocks = _item_blocks(items, item_id, item_text)
+    blocks = _item_blocks(items, item_id, item_text, window)
     block = next(blocks)
     for following in blocks:
         frame = stored(_search(frame, block, window), "benchmark-pass")
