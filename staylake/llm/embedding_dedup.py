@@ -17,6 +17,7 @@ of different length never link.  A repeated id counts as another vector.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,34 +31,47 @@ from staylake.llm.storage import stored
 
 # Vectors link when their cosine is at least this.
 SIMILAR = 0.98
-BLOCKS, CODEWORDS = 3, 64
-# Directions that a vector belongs to, of CODEWORDS ** BLOCKS: on average, and
-# at least.  Two vectors at the threshold share most of them.
+BLOCKS = 3
+# Directions for each vector of the table.  More vectors get more directions, so
+# a filter holds as many of them at every size and the pairs to compare grow in
+# proportion.
+DIRECTIONS_PER_VECTOR = 5
+LEAST_CODEWORDS = 16
+# Directions that a vector belongs to: about, and at least.  Two vectors at the
+# threshold share several of them.
 FILTERS_PER_VECTOR = 48
 
 
-def codebooks(width: int) -> list[np.ndarray]:
+def codewords_for(vectors: int) -> int:
+    """Codewords of a block, for a table of this many vectors."""
+    return max(LEAST_CODEWORDS, math.ceil((DIRECTIONS_PER_VECTOR * vectors) ** (1 / BLOCKS)))
+
+
+def codebooks(width: int, codewords: int) -> list[np.ndarray]:
     """Random unit codewords for each block of a vector of ``width``."""
     random = np.random.default_rng(width)
     books = []
     for part in np.array_split(np.arange(width), min(BLOCKS, width)):
-        words = random.standard_normal((CODEWORDS, len(part)))
+        words = random.standard_normal((codewords, len(part)))
         books.append(words / np.linalg.norm(words, axis=1, keepdims=True))
     return books
 
 
 def filter_threshold(books: list[np.ndarray], width: int) -> float:
-    """Inner product that random unit vectors reach with
-    :data:`FILTERS_PER_VECTOR` directions on average."""
+    """Inner product that random unit vectors reach with about
+    :data:`FILTERS_PER_VECTOR` directions."""
     random = np.random.default_rng(1)
-    # Few vectors: each has CODEWORDS ** BLOCKS inner products.
-    sample = random.standard_normal((12, width))
+    sample = random.standard_normal((100, width))
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    total = np.zeros((len(sample), 1))
-    for products in block_products(sample, books):
-        total = (total[:, :, None] + products[:, None, :]).reshape(len(sample), -1)
-    share = min(0.5, FILTERS_PER_VECTOR / total.shape[1])
-    return float(np.quantile(total, 1 - share))
+    products = block_products(sample, books)
+    reached = []
+    for i in range(len(sample)):
+        # Nothing exceeds the sum of the best products, so the search from there
+        # goes down until there are enough.
+        own = [p[i] for p in products]
+        sums = np.sort(_decoded(own, sum(p.max() for p in own))[0])[::-1]
+        reached.append(sums[min(FILTERS_PER_VECTOR, len(sums)) - 1])
+    return float(np.quantile(reached, 0.9))
 
 
 def block_products(vectors: np.ndarray, books: list[np.ndarray]) -> list[np.ndarray]:
@@ -65,19 +79,24 @@ def block_products(vectors: np.ndarray, books: list[np.ndarray]) -> list[np.ndar
     return [vectors[:, a:b] @ book.T for a, b, book in zip(edges, edges[1:], books)]
 
 
-def decode(products: list[np.ndarray], threshold: float) -> list[int]:
-    """All directions whose inner product reaches ``threshold``, for the block
-    products of one vector.  Branches that cannot reach it are not followed.
-    For a vector with too few of them the threshold is lowered."""
+def _decoded(products: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products and numbers of all directions that reach ``threshold``."""
     rest = np.cumsum([0.0, *(p.max() for p in reversed(products))])[::-1]
     sums, codes = np.zeros(1), np.zeros(1, np.int64)
     for own, best_after in zip(products, rest[1:]):
         total = sums[:, None] + own[None, :]
         at, word = np.nonzero(total + best_after >= threshold)
-        sums, codes = total[at, word], codes[at] * CODEWORDS + word
-    if len(codes) < min(FILTERS_PER_VECTOR, CODEWORDS ** len(products)):
-        return decode(products, threshold - 0.02)
-    return codes.tolist()
+        sums, codes = total[at, word], codes[at] * len(own) + word
+    if len(codes) < min(FILTERS_PER_VECTOR, math.prod(map(len, products))):
+        return _decoded(products, threshold - 0.02)
+    return sums, codes
+
+
+def decode(products: list[np.ndarray], threshold: float) -> list[int]:
+    """All directions whose inner product reaches ``threshold``, for the block
+    products of one vector.  Branches that cannot reach it are not followed.
+    For a vector with too few of them the threshold is lowered."""
+    return _decoded(products, threshold)[1].tolist()
 
 
 def _usable(vector: list | None) -> np.ndarray | None:
@@ -90,7 +109,8 @@ def _usable(vector: list | None) -> np.ndarray | None:
 
 
 def filters(vectors: DataFrame) -> DataFrame:
-    """``vec``, its ``label``, ``width`` and every ``filter`` it belongs to."""
+    """``vec``, its ``label`` and every ``filter`` it belongs to."""
+    codewords = codewords_for(vectors.count())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, tuple[list[np.ndarray], float]] = {}
@@ -101,7 +121,7 @@ def filters(vectors: DataFrame) -> DataFrame:
                 values = values / np.abs(values).max()
                 width = len(values)
                 if width not in codes:
-                    codes[width] = (books := codebooks(width)), filter_threshold(books, width)
+                    codes[width] = (books := codebooks(width, codewords)), filter_threshold(books, width)
                 books, threshold = codes[width]
                 products = [p[0] for p in block_products((values / np.linalg.norm(values))[None, :], books)]
                 lists.append(decode(products, threshold))
