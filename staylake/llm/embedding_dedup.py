@@ -48,11 +48,14 @@ def codewords_for(vectors: int) -> int:
 
 
 def codebooks(width: int, codewords: int) -> list[np.ndarray]:
-    """Random unit codewords for each block of a vector of ``width``."""
+    """Random unit codewords for each block of a vector of ``width``.  A block
+    has two components or more, as a single one knows only two directions, and no
+    more codewords than its width has room for: filters much narrower than the
+    angle between similar vectors would part them."""
     random = np.random.default_rng(width)
     books = []
-    for part in np.array_split(np.arange(width), min(BLOCKS, width)):
-        words = random.standard_normal((codewords, len(part)))
+    for part in np.array_split(np.arange(width), min(BLOCKS, max(1, width // 2))):
+        words = random.standard_normal((min(codewords, 4 ** len(part)), len(part)))
         books.append(words / np.linalg.norm(words, axis=1, keepdims=True))
     return books
 
