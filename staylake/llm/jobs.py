@@ -38,7 +38,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces with their places in training sequences."""
     packed = packing.pack_documents(read_table(spark, root, "documents"))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def cost_balanced_sequences(spark: SparkSession, root: str) -> DataFrame:

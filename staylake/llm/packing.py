@@ -1,11 +1,10 @@
 """Best-fit packing of tokenised documents into training sequences.
 
-Packing is hierarchical.  Each group of pieces is packed best-fit on its own,
-longest piece first.  Nearly full bins are emitted; the underfull ones go up
-one level, where bins of several groups meet and are packed again as if each
-were a piece.  Groups hold a bounded number of pieces at every level, so no
-task ever sees all of them.  The climb ends when one group is left, or when a
-level hardly joins any bins.
+Each group of pieces is packed best-fit on its own, longest piece first.  Groups
+hold a bounded number of pieces, so no task ever sees all of them.  Best-fit leaves
+at most one sequence of a group half empty or more, and two sequences can only be
+joined if one of them is.  So these few meet again, with as many of the emptiest
+others, and are joined wherever they fit.
 
 Defined results for odd input: a null or empty text is one piece holding only
 the end token.  Repeated documents are packed once per row.  An empty table
@@ -14,7 +13,6 @@ gives an empty result.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -30,17 +28,17 @@ from staylake.llm.subwords import encoder, ranks_path
 SEQUENCE_TOKENS = 2048
 # Ends every document in its sequence.
 END_TOKEN = 0
-# A bin with at most this many free tokens is full.
-FULL_WITHIN = 8
 # Pieces that one task packs together.
 GROUP_PIECES = 50_000
 
+PIECES = 50_000
+
 # Another level is packed only if the last one left at most this share of its
 # items underfull; beyond it, the rest cannot be joined (say, when all are
 # just over half a sequence).
 WORTH_ANOTHER_LEVEL = 0.98
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def cut(ids: bytes, size: int) -> Iterator[tuple[int, bytes]]:
@@ -55,21 +53,22 @@ def cut(ids: bytes, size: int) -> Iterator[tuple[int, bytes]]:
 
 
 def tokenise(documents: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of at most ``size`` tokens of every document."""
+    """Pieces of at most ``size`` tokens of every document, with their token
+    ``ids`` as little-endian unsigned 32-bit integers."""
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = encoder(vocabulary)
         for batch in batches:
             rows = [
-                (doc, number, start, len(ids) // 4, zlib.crc32(ids))
+                (doc, number, start, len(ids) // 4, ids)
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                 for number, (start, ids) in enumerate(cut(subwords.encode_marked(text) + end, size))
             ]
             columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "piece", "start", "length", "ids_crc32"]
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "piece", "start", "length", "ids"]
             )
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(pieces, PIECES)
@@ -120,30 +119,22 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
     numbered = stored(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
     whole = numbered.where(F.col("length") == size)
     open_items = numbered.where(F.col("length") < size).select("item", "length")
+    groups = -(-open_items.count() // group_pieces)
     places = None
-    count = open_items.count()
-    level = 0
-    while count:
-        groups = -(-count // group_pieces)
-        # Each level deals its items anew, so bins meet other bins than before.
-        group = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(groups))
+    if groups:
+        group = F.pmod(F.xxhash64("item"), F.lit(groups))
         packed = stored(_pack_groups(open_items.withColumn("group", group), size), "bins")
-        if places is None:
-            places = packed.select("item", "bin", F.col("shift").alias("offset"))
-        else:
+        places = packed.select("item", "bin", F.col("shift").alias("offset"))
+        bins = packed.where(F.col("item") == F.col("bin")).select("item", F.col("filled").alias("length"))
+        half_empty = bins.where(2 * F.col("length") <= size)
+        if groups > 1 and (number := half_empty.count()):
+            partners = bins.where(2 * F.col("length") > size).orderBy("length", "item").limit(number)
+            joined = _pack_groups(half_empty.unionByName(partners).withColumn("group", F.lit(0)), size)
             # Pieces follow the bin they lie in to its new place.
-            moved = packed.select(F.col("item").alias("bin"), F.col("bin").alias("outer"), "shift")
+            moved = stored(joined.select(F.col("item").alias("bin"), F.col("bin").alias("outer"), "shift"), "joined")
             places = places.join(moved, "bin", "left").select(
                 "item", F.coalesce("outer", "bin").alias("bin"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset")
             )
-        underfull = (
-            packed.where((F.col("item") == F.col("bin")) & (F.col("filled") < size - FULL_WITHIN))
-            .select("item", F.col("filled").alias("length"))
-        )
-        left = underfull.count()
-        if groups == 1 or left > count * WORTH_ANOTHER_LEVEL:
-            break
-        open_items, count, level = underfull, left, level + 1
     alone = whole.select(*pieces.columns, F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     if places is None:
         return alone
@@ -152,5 +143,8 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
 
 
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise and pack whole documents (columns ``doc_id`` and ``text``)."""
+    """Tokenise and pack whole documents (columns ``doc_id`` and ``text``).
+
+    The pieces carry their token ``ids``: those of one ``sequence_id``, in order of
+    ``offset``, are a training sequence."""
     return pack(tokenise(documents, vocabulary or ranks_path(), size), size)

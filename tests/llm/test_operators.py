@@ -86,6 +86,23 @@ def test_items_over_half_a_sequence_end_the_climb(spark):
     assert packing.pack(pieces, group_pieces=40).select("sequence_id").distinct().count() == 300
 
 
+def test_half_empty_sequences_of_all_groups_are_joined(spark):
+    prepare(spark)
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "1000L AS length")
+    assert packing.pack(pieces, group_pieces=10).select("sequence_id").distinct().count() == 1500
+
+
+def test_packed_sequences_hold_their_tokens(spark):
+    prepare(spark)
+    texts = [PROSE * 9, "short", None, "", PROSE]
+    rows = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=64).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for doc, text in enumerate(texts):
+        pieces = sorted((r.start, bytes(r.ids)) for r in rows if r.doc_id == doc)
+        ids = np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist()
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+
+
 def test_subwords_equal_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     own = SubwordEncoder(ranks_path())
