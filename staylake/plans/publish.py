@@ -12,6 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from staylake.plans import gold
 from staylake.plans.build import replace_all
 from staylake.plans.layers import Layers
 from staylake.plans.quality import quality_report
@@ -19,7 +20,8 @@ from staylake.sources.tables import Warehouse, row_counts, version_id
 
 log = logging.getLogger(__name__)
 
-GOLD = ("dim_hosts", "dim_listings", "fct_bookings", "fct_monthly_listing_performance")
+SNAPSHOT = "fct_monthly_listing_performance"
+GOLD = ("dim_hosts", "dim_listings", "fct_bookings", SNAPSHOT)
 LAYER = "published"
 CURRENT = "current_release"
 
@@ -46,7 +48,10 @@ def publish_gold(warehouse: Warehouse, models: Layers) -> DataFrame:
     ``published``, and ``published_rows``, which readers find afterwards.  A build
     that dies half-way publishes nothing and can simply be repeated."""
     release = version_id("r").replace("-", "_").lower()
-    stored = replace_all(warehouse, LAYER, {f"{name}_{release}": getattr(models, name) for name in GOLD})
+    stored = replace_all(warehouse, LAYER, {f"{name}_{release}": getattr(models, name) for name in GOLD if name != SNAPSHOT})
+    # The booking fact has all that the snapshot needs, so bookings are staged once.
+    snapshot = gold.fct_monthly_listing_performance(stored[f"fct_bookings_{release}"])
+    stored |= replace_all(warehouse, LAYER, {f"{SNAPSHOT}_{release}": snapshot})
     built = {name: stored[f"{name}_{release}"] for name in GOLD}
     checks = quality_report(*(built[name] for name in GOLD if name != "dim_hosts")).collect()  # eight rows
     failures = dict.fromkeys(GOLD, 0)

@@ -37,16 +37,19 @@ def checked_bookings(bronze_bookings: DataFrame, bronze_listings: DataFrame) ->
     * ``superseded``: the booking has a later record
     * ``unknown_listing``: the listing was never delivered
 
-    Equal rows are counted before anything else, so a row delivered very often
-    reaches the later steps once."""
-    rows = bronze_bookings.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    Equal rows are counted before they are compared, so a row delivered very
+    often reaches the later steps once."""
     # Rows without an id are compared with nothing; a hash spreads them.
     spread = F.when(F.col("booking_id").isNull(), F.xxhash64(*COLUMNS))
+    # Whole rows are shuffled once: counting and comparing both find the records
+    # of a booking together.
+    together = bronze_bookings.select(*COLUMNS, spread.alias("_spread")).repartition("booking_id", "_spread")
+    rows = together.groupBy(*COLUMNS, "_spread").agg(F.count(F.lit(1)).alias("_copies"))
     booking = Window.partitionBy("booking_id", "_spread")
     same_time = Window.partitionBy("booking_id", "_spread", "created_at")
     has_id = F.col("booking_id").isNotNull()
     latest = F.max("created_at").over(booking)
-    rows = rows.withColumn("_spread", spread).select(
+    rows = rows.select(
         *COLUMNS,
         "_copies",
         (has_id & latest.isNotNull() & ~latest.eqNullSafe(F.col("created_at"))).alias("_superseded"),

@@ -39,6 +39,9 @@ _CATALOG_LOCK = threading.RLock()
 PART = "stored_part"
 WHOLE = "whole"
 
+# Stored tables are kept for long and read often: smaller files are worth the time.
+COMPRESSION = "zstd"
+
 
 def _quoted(text: str) -> str:
     """A SQL string literal."""
@@ -165,9 +168,10 @@ class Warehouse:
             self._point(layer, name, folder, df.schema, self._part_folders(folder) if part is not None else {})
             return self.table(layer, name)
 
-    def replace_parts(self, df: DataFrame, layer: str, name: str, part: Column) -> DataFrame:
+    def replace_parts(self, df: DataFrame, layer: str, name: str, part: Column | str) -> DataFrame:
         """Write ``df`` as the new content of the parts that its rows name;
-        all other parts of ``layer.name`` stay as they are.
+        all other parts of ``layer.name`` stay as they are.  A text as ``part``
+        names the one part of all rows, which need no shuffle then.
 
         Writing the same parts again gives the same table, so a failed job can
         simply be repeated.  A table stored without parts becomes the part
@@ -195,12 +199,14 @@ class Warehouse:
         put = self.replace_parts if self.exists(layer, name) else self.replace
         return put(df, layer, name, part)
 
-    def _write(self, df: DataFrame, folder: str, part: Column | None) -> None:
+    def _write(self, df: DataFrame, folder: str, part: Column | str | None) -> None:
         if part is None:
-            df.write.mode("errorifexists").parquet(folder)
+            df.write.mode("errorifexists").parquet(folder, compression=COMPRESSION)
+        elif isinstance(part, str):
+            df.withColumn(PART, F.lit(part)).write.partitionBy(PART).parquet(folder, compression=COMPRESSION)
         else:
             # Rows of a part meet in few files; large parts are split again.
-            df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder)
+            df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(folder, compression=COMPRESSION)
 
     def _point(self, layer: str, name: str, path: str, schema: StructType, parts: Mapping[str, str] = {}) -> None:
         qualified = self.qualified(layer, name)
@@ -216,7 +222,7 @@ class Warehouse:
         columns, partitioned = schema.toDDL(), ""
         if parts:
             columns, partitioned = f"{columns}, {PART} STRING", f"PARTITIONED BY ({PART})"
-        self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} ({columns}) USING parquet {partitioned} LOCATION {_quoted(path)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} ({columns}) USING parquet OPTIONS (compression '{COMPRESSION}') {partitioned} LOCATION {_quoted(path)}")
         self._add_parts(layer, name, parts)
 
     def _add_parts(self, layer: str, name: str, parts: Mapping[str, str]) -> None:

@@ -1,7 +1,7 @@
 """Physical plans keep the work inside the JVM and scale with the data."""
 
 from staylake import jobs
-from staylake.plans import reports, trends
+from staylake.plans import quarantine, reports, trends
 from staylake.sources.tables import Warehouse
 
 
@@ -53,3 +53,10 @@ def test_occupancy_does_not_list_every_listing_in_every_month(spark, sf001):
     plan = jobs.occupancy_rate_city_month(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     below = plan[plan.index("Generate explode") :].splitlines()[1]
     assert "Aggregate [city" in below
+
+
+def test_bookings_are_shuffled_once_for_the_snapshot_and_for_their_checks(spark, sf001):
+    m = jobs.layers(spark, sf001)
+    assert plan(m.fct_monthly_listing_performance).count("Exchange") == 1
+    checked = plan(quarantine.checked_bookings(m.raw.bookings, m.raw.listings.limit(0)))
+    assert checked.count("hashpartitioning(booking_id") == 1
