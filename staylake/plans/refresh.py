@@ -35,7 +35,7 @@ GOLD = ("dim_hosts", "dim_listings", "fct_bookings", "fct_monthly_listing_perfor
 
 def _add(warehouse: Warehouse, rows: DataFrame, layer: str, name: str, delivery: str) -> DataFrame:
     """Store ``rows`` as the table's part of this delivery; returns that part."""
-    warehouse.replace_parts(rows, layer, name, F.lit(delivery))
+    warehouse.replace_parts(rows, layer, name, delivery)
     return warehouse.parts(layer, name, [delivery])
 
 
