@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from staylake.plans.audits import column_profile
 from staylake.sources.csv_landing import COMMON_NULL_TOKENS, ingest, land_in_file_order, scan_csv
 from staylake.sources.tables import Warehouse
 
@@ -119,3 +120,14 @@ def test_null_tokens_are_matched_whole_and_exactly(spark, tmp_path):
     assert df.schema["response_rate"].dataType.simpleString() == "bigint"
     with pytest.raises((Py4JJavaError, PySparkException)):
         scan_csv(spark, str(tmp_path), "hosts.csv", HOST_TYPES).collect()
+
+
+def test_profile_counts_instants_not_their_text(spark):
+    # Half past two comes twice on the night when clocks go back.
+    times = spark.sql("SELECT explode(array(TIMESTAMP'2024-10-27 00:30:00Z', TIMESTAMP'2024-10-27 01:30:00Z', NULL)) AS at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Zurich")
+    try:
+        assert [tuple(r) for r in column_profile({"visits": times}).collect()] == [("visits", "at", 3, 1, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
