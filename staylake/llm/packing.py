@@ -147,4 +147,6 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, size: in
 
     The pieces carry their token ``ids``: those of one ``sequence_id``, in order of
     ``offset``, are a training sequence."""
-    return pack(tokenise(documents, vocabulary or ranks_path(), size), size).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = tokenise(documents, vocabulary or ranks_path(), size)
+    # Taken before packing: who needs only the checksum need not shuffle the tokens.
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), size)

@@ -103,6 +103,14 @@ def test_packed_sequences_hold_their_tokens(spark):
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_places_alone_do_not_shuffle_the_tokens(spark):
+    prepare(spark)
+    packed = packing.pack_documents(spark.createDataFrame([(1, PROSE), (2, "short")], "doc_id long, text string"))
+    plan = packed.drop("ids")._jdf.queryExecution().optimizedPlan().toString()
+    places = plan[: plan.index("Relation")]
+    assert "ids_crc32#" in places and "ids#" not in places
+
+
 def test_subwords_equal_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     own = SubwordEncoder(ranks_path())
