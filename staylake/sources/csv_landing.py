@@ -115,7 +115,9 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     """Path of the row's file (``_metadata.file_path``) relative to ``root``."""
     base = spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath().rstrip("/") + "/"
     # The metadata path is percent-encoded; a plus sign in it is a plus sign.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # Decoding is slow for every row, and few paths need it.
+    path = F.col("_metadata.file_path")
+    path = F.when(F.contains(path, F.lit("%")), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
     return path.substr(F.instr(path, base) + F.lit(len(base)), F.lit(1 << 30))
 
 

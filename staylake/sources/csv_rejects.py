@@ -62,13 +62,15 @@ def ingest_with_rejects(
 ) -> DataFrame:
     """Append the good records of every ``<dataset>.csv`` under ``root`` to
     ``layer.<dataset>`` and the broken ones to ``layer.<dataset>_rejected``.
+    ``layer.<dataset>_scanned`` holds all records of the last load.
 
     Returns all stored rejects, those of earlier loads included: ``table_name``,
     ``source_file``, ``record`` (as in the file, without its line end) and
     ``reason``."""
     rejected = []
     for dataset in datasets:
-        rows = scan_records(warehouse.spark, root, dataset, multi_line)
+        # Testing values takes longest, so it is done once for both tables.
+        rows = warehouse.replace(scan_records(warehouse.spark, root, dataset, multi_line), layer, f"{dataset}_scanned")
         warehouse.append(rows.where(F.col(RECORD).isNull()).drop(RECORD, "_reason"), layer, dataset)
         broken = warehouse.append(rows.where(F.col(RECORD).isNotNull()), layer, f"{dataset}_rejected")
         rejected.append(

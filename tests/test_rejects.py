@@ -59,3 +59,21 @@ def test_no_files(spark, tmp_path):
     warehouse = Warehouse(spark, namespace="none_")
     assert ingest_with_rejects(warehouse, str(tmp_path)).count() == 0
     assert warehouse.table("landing", "bookings").count() == 0
+
+
+def test_files_are_scanned_once(spark, tmp_path):
+    class Watched(Warehouse):
+        read = set()
+
+        def append(self, df, layer, name):
+            self.read.update(df.inputFiles())
+            return super().append(df, layer, name)
+
+    # Made-up hosts, in a folder whose name is encoded in file addresses.
+    write(str(tmp_path), "a+b 100%/hosts.csv", f"{HEAD}1,Al,2020-01-01,t,95,{TIME}\n2,x\n")
+    write(str(tmp_path), "a+b/hosts.csv", f"{HEAD}3,Bo,2020-01-01,t,95,{TIME}\n")
+    warehouse = Watched(spark, namespace="once_")
+    got = ingest_with_rejects(warehouse, str(tmp_path), ["hosts"])
+    assert [r.source_file for r in got.collect()] == ["a+b 100%/hosts.csv"]
+    assert {(r.host_id, r.source_file) for r in warehouse.table("landing", "hosts").collect()} == {(1, "a+b 100%/hosts.csv"), (3, "a+b/hosts.csv")}
+    assert warehouse.read and not [path for path in warehouse.read if path.endswith(".csv")]
