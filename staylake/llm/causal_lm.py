@@ -13,8 +13,9 @@ that no earlier window has predicted, so every token counts once, with at
 least :data:`WINDOW` - :data:`STRIDE` tokens before it once the text is that
 long.
 
-The attention is trained in numpy on every token of all training texts.  They
-are dealt into :data:`ROUNDS`.  In each round every partition goes on from the
+Every text is split into subwords once; training and scoring read the stored
+ids.  The attention is trained in numpy on every token of all training texts.
+They are dealt into :data:`ROUNDS`.  In each round every partition goes on from the
 same weights with its own texts, and the weights it reaches are averaged.
 
 Defined results for odd input: a null or empty text is just its end.  Without
@@ -29,6 +30,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +41,11 @@ from staylake.llm.subwords import encoder, ranks_path
 WINDOW, STRIDE = 32, 24
 WIDTH, OWN_CLASSES, SHARED_CLASSES = 16, 120, 8
 ROUNDS, BATCH_WINDOWS = 4, 96
-# Windows scored at once; few enough to stay in a processor's cache.
-SCORED_WINDOWS = 64
+# Windows scored at once, and rows of class chances worked on at once; few
+# enough to stay in a processor's cache.
+SCORED_WINDOWS, CLASS_ROWS = 64, 384
+# Subwords whose neighbours are counted at once.
+COUNTED_SUBWORDS = 2_000_000
 # At most this many of the commonest words are held by every worker; all others
 # are looked up by a join.
 COMMON_WORDS = 150_000
@@ -49,6 +54,10 @@ COMMON_WORDS = 150_000
 COMMON_PAIRS = 1_000_000
 # What each held pair gives up for pairs that were not seen or are not held.
 DISCOUNT = 0.75
+# Which tokens of a window each of its tokens sees: itself and those before it.
+PAST = np.tri(WINDOW, dtype=np.float32)
+# Powers of two are faster than those of e.
+LOG2_E = np.float32(math.log2(math.e))
 # How many sightings of a subword the overall class shares are worth beside it.
 PRIOR_SIGHTINGS = 5
 # Distinct words a task counts before it hands on partial counts.
@@ -76,43 +85,44 @@ class Classes:
         """Learn from neighbours: ``after`` counts the classes that follow each
         subword, ``times`` the held ``pairs`` (first * vocabulary + second)."""
         size, classes = after.shape
-        # Logarithms of the next class's chances, by the subword before it.
-        self.next = np.log((after + PRIOR_SIGHTINGS * self.shares + 1e-9) / (after.sum(axis=1, keepdims=True) + PRIOR_SIGHTINGS)).astype(np.float32)
-        order = np.argsort(pairs)
-        pairs, kept = pairs[order], times[order] - DISCOUNT
+        # The next class's chances, by the subword before it.
+        self.next = ((after + PRIOR_SIGHTINGS * self.shares + 1e-9) / (after.sum(axis=1, keepdims=True) + PRIOR_SIGHTINGS)).astype(np.float32)
+        kept = times - DISCOUNT
         first, second = np.divmod(pairs, size)
         cell = first * classes + self.of[second]
         seen = after.ravel()
         left = seen - np.bincount(cell, kept, size * classes)
         # log10 shares that are left to pairs not held.
         self.left = np.log10(np.where(seen > 0, left / np.maximum(seen, 1), 1)).astype(np.float32)
-        self.pairs = np.append(pairs, size * size)
+        self.pairs = pd.Index(pairs)
         self.pair_logs = np.log10((kept + left[cell] * 10 ** self.within[second]) / seen[cell])
 
     def within_logs(self, before: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """log10 chances of subwords within their classes, by those before."""
         logs = self.left[before * self.next.shape[1] + self.of[wanted]] + self.within[wanted]
-        pairs = before * len(self.of) + wanted
-        at = np.searchsorted(self.pairs, pairs)
-        held = np.flatnonzero(self.pairs[at] == pairs)
+        at = self.pairs.get_indexer(before * len(self.of) + wanted)
+        held = np.flatnonzero(at >= 0)
         logs[held] = self.pair_logs[at[held]]
         return logs
 
 
-def exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
-    """exp(``logits`` - shift), its row totals, and the shift.
+def exponentials(logits: np.ndarray, weights: np.ndarray | float = 1.0, power: np.ufunc = np.exp) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """``weights`` * ``power``(``logits`` - shift), its row totals, and the shift.
 
     Finding each row's maximum costs more than the exponentials, so rows are
     shifted by it only if some total would leave the range of the numbers."""
     # A product with ones adds up short rows faster than sum does.
     ones = np.ones((logits.shape[-1], 1), np.float32)
-    with np.errstate(over="ignore"):
-        powers = np.exp(logits)
+    with np.errstate(over="ignore", invalid="ignore"):
+        powers = power(logits)
+        powers *= weights
         total = powers @ ones
     if not total.size or (total.min() > 1e-20 and total.max() < 1e20):
         return powers, total, 0.0
+    with np.errstate(divide="ignore"):
+        logits = logits + np.float32(1 / math.log(power(1.0))) * np.log(weights, dtype=np.float32)
     top = logits.max(axis=-1, keepdims=True)
-    powers = np.exp(logits - top)
+    powers = power(logits - top)
     return powers, powers @ ones, top
 
 
@@ -136,71 +146,95 @@ class AttentionModel:
         ends = np.cumsum([rows for rows, _ in shapes.values()])
         self.parts = dict(zip(shapes, np.split(self.table, ends[:-1])))
 
+    def meeting(self) -> np.ndarray:
+        """Queries meet keys in one product: (x query) (x key)' = (x meeting) x'."""
+        return self.parts["query"] @ self.parts["key"].T * np.float32(WIDTH**-0.5)
+
     def attend(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """What the layer knows after each token of the windows ``ids``: the
         last of the returned arrays; the others serve training."""
         p = self.parts
         x = p["tokens"].take(ids, axis=0)
         x += p["places"][: ids.shape[1]]
-        # One product of all rows is faster than one for each window.
-        q, k, v = ((x.reshape(-1, WIDTH) @ p[name]).reshape(x.shape) for name in ("query", "key", "value"))
-        scores = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
-        # A token sees itself and what came before it.
-        scores += np.triu(np.full((ids.shape[1],) * 2, -1e9, np.float32), 1)
-        scores, total, _ = exponentials(scores)
-        scores /= total
-        return x, q, k, v, scores, x + scores @ v
-
-    def class_logs(self, mixed: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Logits of the next class, and the logarithm of their total."""
-        logits = mixed @ self.parts["out"].T
-        logits += guess
-        _, total, top = exponentials(logits)
-        return logits, np.log(total) + top
-
-    def slopes(self, ids: np.ndarray, targets: np.ndarray, real: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, turned = x.reshape(-1, WIDTH), x.transpose(0, 2, 1).copy()
+        asked = (rows @ (self.meeting() * LOG2_E)).reshape(x.shape)
+        powers, total, _ = exponentials(asked @ turned, PAST, np.exp2)
+        seen = powers @ x
+        seen /= total
+        mixed = seen.reshape(-1, WIDTH) @ p["value"]
+        mixed += rows
+        return x, turned, powers, total, seen, mixed
+
+    def class_powers(self, mixed: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[tuple]:
+        """For blocks of rows: their slice, the logits (to base 2) that correct
+        the first guess of the next class, that guess, and the
+        :func:`exponentials` of both.
+
+        ``after`` has the first guess by the subword ``before``."""
+        weights = (self.parts["out"].T * LOG2_E).copy()
+        for i in range(0, len(mixed), CLASS_ROWS):
+            part = slice(i, i + CLASS_ROWS)
+            logits, guess = mixed[part] @ weights, after.take(before[part], axis=0)
+            yield part, logits, guess, *exponentials(logits, guess, np.exp2)
+
+    def class_logs(self, mixed: np.ndarray, before: np.ndarray, after: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """log10 chances of the ``wanted`` next classes."""
+        logs = np.empty(len(mixed), np.float32)
+        for part, logits, guess, _, total, top in self.class_powers(mixed, before, after):
+            at = np.arange(len(logits)) * logits.shape[1] + wanted[part]
+            logs[part] = (logits.take(at) - np.ravel(top)) * math.log10(2) + np.log10(guess.take(at) / total[:, 0])
+        return logs
+
+    def slopes(self, ids: np.ndarray, targets: np.ndarray, real: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the table that matter for ``ids``, and their gradients of
-        the mean loss over the ``real`` targets."""
+        the mean loss over the ``real`` targets.
+
+        ``after`` has the chances of the next class by the subword before it."""
         p = self.parts
-        x, q, k, v, seen, mixed = self.attend(ids)
+        x, turned, powers, total, seen, mixed = self.attend(ids)
 
         def flat(a: np.ndarray) -> np.ndarray:
             return a.reshape(-1, WIDTH)
 
-        logits = flat(mixed) @ p["out"].T
-        logits += guess
-        error, total, _ = exponentials(logits)
-        error /= total
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error *= (real / max(1, real.sum())).reshape(-1, 1)
-        d_mixed = (error @ p["out"]).reshape(x.shape)
-        d_scores, d_v = d_mixed @ v.transpose(0, 2, 1), seen.transpose(0, 2, 1) @ d_mixed
-        d_scores *= seen
-        d_scores -= seen * d_scores.sum(axis=2, keepdims=True)
-        d_scores *= np.float32(WIDTH**-0.5)
-        d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
-        d_x = flat(d_mixed) + flat(d_q) @ p["query"].T + flat(d_k) @ p["key"].T + flat(d_v) @ p["value"].T
+        share = (real / max(1, real.sum())).reshape(-1, 1)
+        d_mixed, d_out = np.empty_like(mixed), np.zeros_like(p["out"])
+        for part, _, _, error, whole, _ in self.class_powers(mixed, ids.ravel(), after):
+            error.ravel()[np.arange(len(error)) * error.shape[1] + targets.ravel()[part]] -= whole[:, 0]
+            scale = share[part] / whole
+            d_mixed[part] = error @ p["out"] * scale
+            d_out += error.T @ (mixed[part] * scale)
+        d_seen = (d_mixed @ p["value"].T).reshape(x.shape)
+        d_seen /= total
+        d_scores = d_seen @ turned
+        d_scores -= (d_seen * seen) @ np.ones((WIDTH, 1), np.float32)
+        d_scores *= powers
+        d_asked, meeting = flat(d_scores @ x), self.meeting()
+        d_x = d_asked @ meeting.T
+        d_x += d_mixed
+        d_x += flat(powers.transpose(0, 2, 1) @ d_seen)
+        d_x += flat(d_scores.transpose(0, 2, 1) @ x) @ meeting
+        d_meeting = flat(x).T @ d_asked * np.float32(WIDTH**-0.5)
         # Add up the gradients of each subword.
-        order = np.argsort(ids, axis=None, kind="stable")
-        sorted_ids = ids.ravel()[order]
-        starts = np.flatnonzero(np.append(True, sorted_ids[1:] != sorted_ids[:-1]))
-        rows = flat(x).T
+        found = np.flatnonzero(np.bincount(ids.ravel(), minlength=len(p["tokens"])))
+        number = np.empty(len(p["tokens"]), np.int64)
+        number[found] = np.arange(len(found)) * WIDTH
+        cells = number.take(ids.ravel())[:, None] + np.arange(WIDTH)
         slopes = [
-            np.add.reduceat(d_x[order], starts, axis=0),
+            np.bincount(cells.ravel(), d_x.ravel()).reshape(-1, WIDTH),
             d_x.reshape(x.shape).sum(axis=0),
-            rows @ flat(d_q),
-            rows @ flat(d_k),
-            rows @ flat(d_v),
-            error.T @ flat(mixed),
+            d_meeting @ p["key"],
+            d_meeting.T @ p["query"],
+            flat(seen).T @ d_mixed,
+            d_out,
         ]
-        return np.append(sorted_ids[starts], np.arange(len(p["tokens"]), len(self.table))), np.concatenate(slopes)
+        return np.append(found, np.arange(len(p["tokens"]), len(self.table))), np.concatenate(slopes, dtype=np.float32)
 
-    def fit(self, windows: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    def fit(self, windows: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], after: np.ndarray) -> np.ndarray:
         """Adam steps, one for each batch of ``windows``, on the rows that it
         touches.  Returns how many steps touched each row."""
         mean, spread, touched = np.zeros_like(self.table), np.zeros_like(self.table), np.zeros(len(self.table))
         for step, batch in enumerate(windows, 1):
-            rows, slope = self.slopes(*batch)
+            rows, slope = self.slopes(*batch, after)
             touched[rows] += 1
             mean[rows] = m = 0.9 * mean[rows] + 0.1 * slope
             spread[rows] = s = 0.99 * spread[rows] + 0.01 * slope**2
@@ -232,49 +266,40 @@ def cut_windows(texts: list[np.ndarray], start: int, stride: int = STRIDE) -> tu
 def score_texts(texts: list[np.ndarray], model: AttentionModel, classes: Classes, start: int) -> np.ndarray:
     """log10 probability of each text."""
     inputs, targets, fresh, owners = cut_windows(texts, start)
-    total = np.zeros(len(texts))
+    before, wanted = inputs[fresh], targets[fresh]
+    sought, logs, done = classes.of.take(wanted), classes.within_logs(before, wanted), 0
     for i in range(0, len(inputs), SCORED_WINDOWS):
-        counted = fresh[i : i + SCORED_WINDOWS]
-        before, wanted = inputs[i : i + SCORED_WINDOWS][counted], targets[i : i + SCORED_WINDOWS][counted]
-        mixed = model.attend(inputs[i : i + SCORED_WINDOWS])[-1].reshape(-1, WIDTH)
-        logits, whole = model.class_logs(mixed.take(np.flatnonzero(counted), axis=0), classes.next.take(before, axis=0))
-        logs = (logits[np.arange(len(wanted)), classes.of[wanted]] - whole[:, 0]) / math.log(10) + classes.within_logs(before, wanted)
-        total += np.bincount(np.repeat(owners[i : i + SCORED_WINDOWS], counted.sum(axis=1)), logs, minlength=len(texts))
-    return total
+        mixed = model.attend(inputs[i : i + SCORED_WINDOWS])[-1].take(np.flatnonzero(fresh[i : i + SCORED_WINDOWS]), axis=0)
+        part = slice(done, done := done + len(mixed))
+        logs[part] += model.class_logs(mixed, before[part], classes.next, sought[part])
+    return np.bincount(np.repeat(owners, fresh.sum(axis=1)), logs, len(texts))
 
 
 def text_ids(subwords, text: str | None, end: int) -> np.ndarray:
-    return np.append(np.frombuffer(subwords.encode(text), "<u4").astype(np.int64), end)
-
-
-def _training_ids(training: DataFrame, vocabulary: str, size: int) -> DataFrame:
-    """``ids`` of every text, and the ``turn`` in which it is trained on."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = encoder(vocabulary)
-        for batch in batches:
-            ids = [text_ids(subwords, text, size - 1).astype(np.min_scalar_type(size)).tobytes() for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
-
-    ids = training.select("text").mapInArrow(encode, "ids binary")
-    return stored(ids.withColumn("turn", F.monotonically_increasing_id() % ROUNDS), "subwords")
+    return np.append(np.frombuffer(subwords.encode(text), "<u4").astype(np.min_scalar_type(end)), np.min_scalar_type(end).type(end))
 
 
 def _read_ids(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
-    return [np.frombuffer(ids, np.min_scalar_type(size)).astype(np.int64) for ids in batch.column(0).to_pylist()]
+    return [np.frombuffer(ids, np.min_scalar_type(size - 1)) for ids in batch.column("ids").to_pylist()]
 
 
 def _learn_classes(training: DataFrame, size: int) -> Classes:
     """Classes from the counts of all neighbouring subwords."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def partial() -> pa.RecordBatch:
+            # Every text ends with the token that stands before the next.
+            ids = np.concatenate([[size - 1], *texts])
+            pairs, times = np.unique((ids[:-1] * size + ids[1:]).astype(np.min_scalar_type(size * size)), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(times)], names=["pair", "n"])
+
+        texts: list[np.ndarray] = []
         for batch in batches:
-            texts = _read_ids(batch, size)
-            if texts:
-                # Every text ends with the token that stands before the next.
-                ids = np.concatenate([[size - 1], *texts])
-                pairs, times = np.unique(ids[:-1] * size + ids[1:], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], names=["pair", "n"])
+            texts += _read_ids(batch, size)
+            if sum(map(len, texts)) > COUNTED_SUBWORDS:
+                yield partial()
+                texts.clear()
+        yield partial()
 
     pairs = stored(training.select("ids").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "subword-pairs")
     # One row per subword of a fixed vocabulary.
@@ -317,9 +342,9 @@ def _train_attention(training: DataFrame, classes: Classes, size: int) -> Attent
                         continue
                     inputs, targets, fresh, _ = cut_windows(texts, size - 1, WINDOW)
                     for i in np.array_split(random.permutation(len(inputs)), -(-len(inputs) // BATCH_WINDOWS)):
-                        yield inputs[i], of[targets[i]], fresh[i].astype(np.float32), after.take(inputs[i].ravel(), axis=0)
+                        yield inputs[i], of[targets[i]], fresh[i].astype(np.float32)
 
-            touched = own.fit(windows())
+            touched = own.fit(windows(), after)
             rows = np.flatnonzero(touched)
             sums = own.table[rows] * touched[rows, None]
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(touched[rows]), *map(pa.array, sums.T.copy())], names=["row", "touched", *columns])
@@ -391,19 +416,14 @@ def language_scores(documents: DataFrame, held_out: Column, vocabulary: str | No
     common = {bytes(r["word"]): r["n"] for r in common_words(counts, COMMON_WORDS).collect()}
     whole = math.log10(n + 0.5 * (v + 1))
 
-    ids = _training_ids(training, path, size)
-    classes = _learn_classes(ids, size)
-    model = _train_attention(ids, classes, size)
-    shared = spark.sparkContext.broadcast((common, classes, model))
+    shared_words = spark.sparkContext.broadcast(common)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, own_classes, own_model = shared.value
-        chance = {word: math.log10(count + 0.5) - whole for word, count in known.items()}
-        subwords = encoder(path)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = {word: math.log10(count + 0.5) - whole for word, count in shared_words.value.items()}
+        subwords, trained = encoder(path), 0
         for batch in batches:
-            found = batch.column(2).to_pylist()
-            sizes, familiar, base, rare = [], [], [], []
-            for text in found:
+            sizes, familiar, base, rare, ids, turns = [], [], [], [], [], []
+            for text, apart in zip(batch.column(2).to_pylist(), batch.column(1).to_pylist()):
                 tokens = text_tokens(text)
                 values = list(map(chance.get, tokens))
                 other = [token for token, value in zip(tokens, values) if value is None] if None in values else []
@@ -411,7 +431,10 @@ def language_scores(documents: DataFrame, held_out: Column, vocabulary: str | No
                 familiar.append(len(tokens) - len(other))
                 base.append(math.fsum(filter(None, values)))
                 rare.append(other)
-            scores = score_texts([text_ids(subwords, text, size - 1) for text in found], own_model, own_classes, size - 1)
+                ids.append(text_ids(subwords, text, size - 1).tobytes())
+                learnt = apart is False
+                turns.append(trained % ROUNDS if learnt else None)
+                trained += learnt
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -420,16 +443,31 @@ def language_scores(documents: DataFrame, held_out: Column, vocabulary: str | No
                     pa.array(familiar, pa.int64()),
                     pa.array(base, pa.float64()),
                     pa.array(rare, pa.list_(pa.binary())),
-                    pa.array(scores, pa.float64()),
+                    pa.array(ids, pa.binary()),
+                    pa.array(turns, pa.int32()),
                 ],
-                names=["doc_id", "held_out", "n_tokens", "familiar", "base", "rare", "score"],
+                names=["doc_id", "held_out", "n_tokens", "familiar", "base", "rare", "ids", "turn"],
             )
 
-    schema = "doc_id long, held_out boolean, n_tokens long, familiar long, base double, rare array<binary>, score double"
-    rows = stored(texts.select("doc_id", "held_out", "text").mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
+    # Texts are split into subwords once, for training and for scoring.  ``turn``
+    # is the round that trains on a text; held-out texts have none.
+    schema = "doc_id long, held_out boolean, n_tokens long, familiar long, base double, rare array<binary>, ids binary, turn int"
+    encoded = stored(texts.select("doc_id", "held_out", "text").mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()), "subwords")
+    learnable = encoded.where(F.col("turn").isNotNull())
+    classes = _learn_classes(learnable, size)
+    shared = spark.sparkContext.broadcast((classes, _train_attention(learnable, classes, size)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_classes, own_model = shared.value
+        for batch in batches:
+            scores = score_texts(_read_ids(batch, size), own_model, own_classes, size - 1)
+            yield batch.drop_columns(["ids"]).append_column("score", pa.array(scores, pa.float64()))
+
+    schema = "row long, doc_id long, held_out boolean, n_tokens long, familiar long, base double, score double"
+    rows = stored(encoded.select("row", "doc_id", "held_out", "n_tokens", "familiar", "base", "ids").mapInArrow(score, schema), "scored")
 
     # Words outside the common ones: find their counts by a join.
-    wanted = rows.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    wanted = encoded.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     seen = F.coalesce("n", F.lit(0))
     rest = wanted.join(counts, "word", "left").groupBy(F.col("row").alias("of_row")).agg(
         F.sum(F.col("times") * (F.log10(seen + 0.5) - whole)).alias("rare_base"),

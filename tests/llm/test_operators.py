@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -183,6 +184,40 @@ def test_attention_predicts_held_out_texts_better_than_word_counts(spark, sf001)
     assert total.score > total.base
 
 
+def test_language_model_splits_texts_into_subwords_once(spark, monkeypatch):
+    tables, keep = {}, causal_lm.stored
+    monkeypatch.setattr(causal_lm, "stored", lambda df, name: tables.setdefault(name, keep(df, name)))
+    documents = spark.createDataFrame([(i, None if i == 3 else f"some words of text {i}") for i in range(10)], "doc_id long, text string")
+    scores = causal_lm.language_scores(documents, F.col("doc_id") % 5 == 1)
+    assert {r.doc_id: r.n_tokens for r in scores.collect()} == {i: 1 if i == 3 else 6 for i in range(10)}
+    # The stored ids serve scoring too, so held-out texts are among them.
+    assert tables["subwords"].where("ids IS NOT NULL").count() == 10
+
+
+def test_attention_slopes_point_uphill():
+    random = np.random.default_rng(3)
+    model, after = causal_lm.AttentionModel(40), random.dirichlet(np.ones(128), 40).astype(np.float32)
+    model.parts["out"][:] = random.standard_normal(model.parts["out"].shape) * 0.3
+    ids, targets, real = random.integers(0, 40, (5, 32)), random.integers(0, 128, (5, 32)), random.integers(0, 2, (5, 32)).astype(np.float32)
+
+    def loss():
+        logs = model.class_logs(model.attend(ids)[-1], ids.ravel(), after, targets.ravel())
+        return -np.log(10) * (logs.astype(float) @ real.ravel()) / real.sum()
+
+    rows, slopes = model.slopes(ids, targets, real, after)
+    start, ends = model.table.copy(), np.cumsum([len(part) for part in model.parts.values()])
+    for first, end in zip([0, *ends], ends):
+        step = np.zeros_like(start)
+        step[rows] = slopes
+        step[:first] = step[end:] = 0
+        size = np.sqrt((step**2).sum())
+        losses = []
+        for way in (0.02, -0.02):
+            model.table[:] = start + way * step / size
+            losses.append(loss())
+        assert (losses[0] - losses[1]) / 0.04 == pytest.approx(size, rel=0.02)
+
+
 def test_exponentials_of_any_size():
     for shift in (0, 500, -500):
         powers, total, top = causal_lm.exponentials(np.array([[0, 1, 2], [1, 1, 1]], np.float32) + np.float32(shift))
